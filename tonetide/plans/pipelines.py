@@ -1,0 +1,180 @@
+"""Jobs that write: the article store, CSV exports, the full report, the
+per-day upsert table and the streaming aggregates.
+
+Each job writes under a folder it is given, or, by default, under its own
+folder in the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+Default folders are keyed by job and input, so a rerun over the same input
+finds its earlier state: reports are replaced, streams and upserts resume.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonetide.functions.dates import date_by_ymd, month_floor, publication_day
+from tonetide.functions.scores import clean_score
+from tonetide.operators import labels, outliers, periods, terms, trends
+from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, CONTENT, DATE, LABEL, SCORE
+from tonetide.shared import job_dir
+from tonetide.sources import csv_exports, store
+from tonetide.sources.articles import articles_path, read_articles, read_stop_words
+from tonetide.streaming import csv_load, running, upsert
+
+# Bump when the layout of stored state changes, so old state is not resumed.
+STATE_VERSION = "1"
+
+
+def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    return job_dir(spark, job, key=f"{STATE_VERSION}:{data_dir}")
+
+
+def build_article_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validates the feed and stores it once, partitioned by month."""
+    folder = out_dir or _state_dir(spark, "article_store", data_dir)
+    return store.write_article_store(read_articles(spark, data_dir), folder)
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports every article to headed CSV files and reads them back."""
+    folder = out_dir or job_dir(spark, "csv_roundtrip")
+    articles = read_articles(spark, data_dir).select(*ARTICLE_COLUMNS)
+    return csv_exports.csv_roundtrip(spark, articles, folder)
+
+
+# ---------------------------------------------------------------- report
+
+REPORT_OUTPUTS = ["category_month", "label_mix", "daily", "monthly_stats", "outliers", "comparison_terms"]
+
+
+def report_tables(articles: DataFrame, stop_words: DataFrame) -> dict[str, DataFrame]:
+    """The six chart-ready tables of the analysis, from one load of each input."""
+    daily = trends.mean_score(articles.withColumn(DATE, date_by_ymd(DATE)), [DATE], out="avg_afinn")
+    monthly = trends.score_stats(trends.with_ymd_month(articles), ["month"]).orderBy(
+        F.col("month").asc_nulls_last()
+    )
+    sliced = periods.period_slice(articles.select(DATE, LABEL, CONTENT))
+    words = terms.remove_stop_words(terms.tokens(sliced, keep=["period", LABEL]), stop_words)
+    matrix = terms.term_matrix(terms.word_counts(words, ["period", LABEL]), group=["period"])
+    return {
+        "category_month": trends.category_month_sentiment(articles),
+        "label_mix": labels.stacked_shares(labels.label_counts(articles, [CATEGORY, LABEL]), [CATEGORY]),
+        "daily": daily,
+        "monthly_stats": monthly,
+        "outliers": outliers.score_outliers(articles, outliers.iqr_fences(articles)),
+        "comparison_terms": terms.comparison_terms(matrix, group=["period"]).drop("rank"),
+    }
+
+
+def sentiment_trends_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis in one run.
+
+    Reads the articles and stop words once, writes the six tables as Parquet
+    under ``out_dir`` (replacing earlier output) and returns one row per
+    table with its row count, counted from what was written.
+    """
+    folder = out_dir or _state_dir(spark, "sentiment_trends_report", data_dir)
+    articles = read_articles(spark, data_dir)
+    tables = report_tables(articles, read_stop_words(spark, data_dir))
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    counts = [
+        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("output"), "n_rows"
+        )
+        for name in REPORT_OUTPUTS
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+# ---------------------------------------------------------------- upsert
+
+def daily_sentiment_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merges the feed into the stored per-day table, one ingest day per
+    batch, skipping batches merged before; returns the stored table."""
+    folder = store_dir or _state_dir(spark, "daily_sentiment_upsert", data_dir)
+    upsert.merge_daily_batches(spark, read_articles(spark, data_dir), folder)
+    return upsert.read_daily(spark, folder).select("date", "n_articles", "n_scored", "score_sum", "avg_afinn")
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = articles_path(data_dir)
+    folder, name = path.rsplit("/", 1)
+    return running.article_stream(spark, folder, file_glob=name)
+
+
+def stream_category_month_sentiment(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Category-by-month mean score kept current as articles stream in."""
+    folder = state_dir or _state_dir(spark, "stream_category_month_sentiment", data_dir)
+    return category_month_stream(spark, _stream(spark, data_dir), folder)
+
+
+def category_month_stream(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
+    s = clean_score(SCORE)
+    keyed = trends.with_prefix_month(stream)
+    schema = running.run_running_aggregate(
+        keyed, [CATEGORY, "month"], [F.count(s).alias("n_scored"), F.sum(s).alias("score_sum")], state_dir
+    )
+    cur = running.current_result(spark, state_dir, [CATEGORY, "month"], ["n_scored", "score_sum"], schema)
+    return cur.select(
+        CATEGORY, "month", F.try_divide(F.col("score_sum"), F.col("n_scored")).alias("avg_sentiment")
+    )
+
+
+def stream_label_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Articles per category and label kept current as articles stream in."""
+    folder = state_dir or _state_dir(spark, "stream_label_counts", data_dir)
+    return label_count_stream(spark, _stream(spark, data_dir), folder)
+
+
+def label_count_stream(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
+    schema = running.run_running_aggregate(
+        stream, [CATEGORY, LABEL], [F.count(F.lit(1)).alias("count")], state_dir
+    )
+    return running.current_result(spark, state_dir, [CATEGORY, LABEL], ["count"], schema)
+
+
+def stream_word_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Monthly content-word counts per label kept current as articles stream in."""
+    folder = state_dir or _state_dir(spark, "stream_word_counts", data_dir)
+    return word_count_stream(spark, _stream(spark, data_dir), read_stop_words(spark, data_dir), folder)
+
+
+def word_count_stream(spark: SparkSession, stream: DataFrame, stop_words: DataFrame, state_dir: str) -> DataFrame:
+    dated = stream.withColumn("month", month_floor(publication_day(DATE)))
+    words = terms.remove_stop_words(terms.tokens(dated, keep=["month", LABEL]), stop_words)
+    schema = running.run_running_aggregate(
+        words, ["month", LABEL, "word"], [F.count(F.lit(1)).alias("n")], state_dir
+    )
+    return running.current_result(spark, state_dir, ["month", LABEL, "word"], ["n"], schema)
+
+
+# ---------------------------------------------------------------- CSV landing folder
+
+def ingest_csv_exports(spark: SparkSession, landing: str) -> DataFrame:
+    """Typed article rows from every export file in the landing folder."""
+    return csv_exports.read_exports(spark, landing)
+
+
+def csv_ingest_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Per-file validation report of the landed export files."""
+    return csv_exports.export_report(csv_exports.read_raw_exports(spark, landing))
+
+
+def csv_category_month_sentiment(spark: SparkSession, landing: str) -> DataFrame:
+    """The heatmap cells computed straight from the landed export files."""
+    return trends.category_month_sentiment(csv_exports.read_exports(spark, landing))
+
+
+def incremental_csv_load(spark: SparkSession, landing: str, table_dir: str) -> DataFrame:
+    """Loads export files not loaded before into the stored article table
+    and returns the table."""
+    csv_load.load_new_exports(spark, landing, table_dir)
+    return csv_load.read_loaded(spark, table_dir)
