@@ -103,9 +103,14 @@ def daily_sentiment_upsert(spark: SparkSession, data_dir: str, store_dir: str |
 # ---------------------------------------------------------------- streams
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article table as a stream: a folder of part files is streamed as
+    it is; a single file is streamed from its folder, filtered by name."""
     path = articles_path(data_dir)
-    folder, name = path.rsplit("/", 1)
-    return running.article_stream(spark, folder, file_glob=name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rsplit("/", 1)[1]):
+        folder, name = path.rsplit("/", 1)
+        return running.article_stream(spark, folder, file_glob=name)
+    return running.article_stream(spark, path)
 
 
 def stream_category_month_sentiment(

@@ -33,13 +33,13 @@ def article_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Articles arriving as Parquet files in ``folder``.
+    """Articles arriving as Parquet files anywhere under ``folder``.
 
     ``file_glob`` limits the stream to matching file names, so a folder
     holding several tables can still be streamed.  Files are taken oldest
     first; ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = spark.readStream.schema(ARTICLE_SCHEMA)
+    reader = spark.readStream.schema(ARTICLE_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
