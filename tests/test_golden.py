@@ -138,3 +138,32 @@ def test_category_iqr_fences(spark, golden):
     # sport scores: 2, -1, 40
     assert (sport["n_scored"], sport["q1"], sport["q3"]) == (3, 0.5, 21.0)
     assert sport["n_outliers"] == 0
+
+
+def test_rolling_daily_sentiment_pools_the_trailing_week(spark, golden):
+    got = {r["date"]: r for r in rows(trends.rolling_daily_sentiment(spark, golden))}
+    # Undated rows have no window; every dated day appears once.
+    assert set(got) == {
+        D(2019, 1, 1), D(2019, 1, 15), D(2019, 1, 31), D(2019, 2, 1),
+        D(2019, 3, 10), D(2019, 12, 1), D(2019, 12, 31),
+    }
+    # 2019-02-01 pools 01-31 (2.0 and an unscored row) with its own 0.0;
+    # 01-15 lies outside its seven days.
+    feb = got[D(2019, 2, 1)]
+    assert (feb["n_articles"], feb["avg_afinn"], feb["n_scored_7d"]) == (1, 0.0, 2)
+    assert feb["avg_afinn_7d"] == pytest.approx(1.0)
+    # A day whose window holds no score has null means.
+    march = got[D(2019, 3, 10)]
+    assert (march["n_articles"], march["n_scored_7d"], march["avg_afinn"], march["avg_afinn_7d"]) == (1, 0, None, None)
+    # A gap of a month does not pull December's first day towards older days.
+    assert got[D(2019, 12, 1)]["avg_afinn_7d"] == pytest.approx(-1.0)
+
+
+def test_source_month_sentiment_shares(spark, golden):
+    got = rows(trends.source_month_sentiment(spark, golden))
+    # Every golden row comes from one outlet, so it holds each month whole.
+    assert {r["month"] for r in got} == {D(2019, 1, 1), D(2019, 2, 1), D(2019, 3, 1), D(2019, 12, 1), None}
+    assert all(r["source"] == "Wire" and r["month_share"] == 1.0 for r in got)
+    jan = next(r for r in got if r["month"] == D(2019, 1, 1))
+    assert (jan["n_articles"], jan["n_scored"]) == (4, 3)
+    assert jan["avg_sentiment"] == pytest.approx(1.0)

@@ -120,3 +120,39 @@ def category_month_grid(articles: DataFrame) -> DataFrame:
             F.avg("score").alias("avg_sentiment"),
         )
     )
+
+
+def trailing_sums(
+    daily: DataFrame,
+    days: int,
+    sums: Sequence[str],
+    day: str = "date",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Trailing ``days``-calendar-day totals of ``sums`` for every day of
+    ``daily`` (one row per observed day), named ``<column>_window``.
+
+    Each row is copied forward to the ``days`` days whose window it falls in
+    and the copies are summed per target day: an ordinary grouped aggregate,
+    so no single-partition window over the whole series is needed.  The
+    day's own values of ``keep`` ride along in the same aggregate.  Days
+    missing from ``daily`` contribute nothing, so gaps in coverage leave
+    their slots empty instead of stretching the window; only days present
+    in ``daily`` are returned, and null days are left out.
+    """
+    lag = F.col("__lag")
+    spread = daily.where(F.col(day).isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("__lag"),
+        F.col(day).alias("__from"),
+        *{*sums, *keep},
+    )
+    return (
+        spread.groupBy(F.date_add("__from", lag).alias(day))
+        .agg(
+            F.max(lag == 0).alias("__observed"),
+            *[F.max(F.when(lag == 0, F.col(c))).alias(c) for c in keep],
+            *[F.sum(c).alias(f"{c}_window") for c in sums],
+        )
+        .where("__observed")
+        .drop("__observed")
+    )

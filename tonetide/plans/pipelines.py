@@ -9,6 +9,8 @@ finds its earlier state: reports are replaced, streams and upserts resume.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from tonetide.sources.articles import articles_path, read_articles, read_stop_wo
 from tonetide.streaming import csv_load, running, upsert
 
 # Bump when the layout of stored state changes, so old state is not resumed.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -72,12 +74,22 @@ def sentiment_trends_report(spark: SparkSession, data_dir: str, out_dir: str | N
     Reads the articles and stop words once, writes the six tables as Parquet
     under ``out_dir`` (replacing earlier output) and returns one row per
     table with its row count, counted from what was written.
+
+    The six writes are independent Spark jobs submitted together from a
+    thread pool, so the scheduler interleaves their tasks: the small final
+    stages of one table (a global quantile, a top-k) run beside the scans of
+    the others instead of leaving the cluster idle between jobs.
     """
     folder = out_dir or _state_dir(spark, "sentiment_trends_report", data_dir)
     articles = read_articles(spark, data_dir)
     tables = report_tables(articles, read_stop_words(spark, data_dir))
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        writes = [
+            pool.submit(df.write.mode("overwrite").parquet, f"{folder}/{name}")
+            for name, df in tables.items()
+        ]
+        for w in writes:
+            w.result()
     counts = [
         spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("output"), "n_rows"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonetide.functions.dates import date_by_prefix, date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
 from tonetide.operators import labels, outliers, periods, quality, trends
-from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, DATE, ID, LABEL, SCORE
+from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, DATE, ID, LABEL, SCORE, SOURCE
 from tonetide.sources.articles import read_articles
 
 
@@ -67,6 +67,57 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.mean_score(df, [DATE], out="avg_afinn")
 
 
+ROLLING_DAYS = 7
+
+
+def rolling_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publication day's mean score (rule Y) beside the mean over the
+    trailing seven calendar days, that day included.
+
+    The trailing mean pools every scored row of the window (it is not a mean
+    of daily means), so a thin day weighs as little as it should; days
+    without articles are absent and leave their slot in the window empty.
+    """
+    df = read_articles(spark, data_dir).withColumn(DATE, date_by_ymd(DATE))
+    s = clean_score(SCORE)
+    daily = df.where(F.col(DATE).isNotNull()).groupBy(DATE).agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.count(s).alias("n_scored"),
+        F.sum(s).alias("score_sum"),
+    )
+    window = trends.trailing_sums(
+        daily, ROLLING_DAYS, sums=["n_scored", "score_sum"], keep=["n_articles", "n_scored", "score_sum"]
+    )
+    return window.select(
+        DATE,
+        "n_articles",
+        F.try_divide(F.col("score_sum"), F.col("n_scored")).alias("avg_afinn"),
+        F.col("n_scored_window").cast("bigint").alias("n_scored_7d"),
+        F.try_divide(F.col("score_sum_window"), F.col("n_scored_window")).alias("avg_afinn_7d"),
+    )
+
+
+def source_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and mean score per outlet and publication month.
+
+    month is that of the publication day (rule P, else rule Y), null its own
+    month; outlets are exact text, null its own outlet.  month_share is the
+    outlet's share of the month's articles, so an outlet that dominates a
+    month, and with it the month's mean, stands out.  Rows are reduced per
+    outlet and month inside each task first, so a hot outlet costs one
+    partial row per task.
+    """
+    df = read_articles(spark, data_dir).withColumn("month", month_floor(publication_day(DATE)))
+    s = clean_score(SCORE)
+    counts = df.groupBy(SOURCE, "month").agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.count(s).alias("n_scored"),
+        F.avg(s).alias("avg_sentiment"),
+    )
+    share = labels.with_share(counts, ["month"], count="n_articles", out="month_share")
+    return share.select(SOURCE, "month", "n_articles", "n_scored", "avg_sentiment", "month_share")
+
+
 def daily_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score per category and publication day (rule Y)."""
     df = read_articles(spark, data_dir).withColumn(DATE, date_by_ymd(DATE))

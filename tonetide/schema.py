@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 ID = "id"
 DATE = "date"
 CATEGORY = "category_level_1"
+SOURCE = "source"
 CONTENT = "content"
 SCORE = "afinn_score"
 LABEL = "bing_sentiment"

@@ -5,26 +5,34 @@ Articles are processed in batches, one per UTC calendar day of
 aggregates (rows, scored rows, score sum): these merge by addition, so
 merging is commutative and a day's figures never depend on batch order.
 
-The stored table keeps the merged batches as partitions keyed by batch day.
-Writing uses dynamic partition overwrite, so merging a batch again replaces
-its own partition with identical rows and changes nothing; batches whose
-partition already exists are skipped.  All pending batches are merged in
-one distributed job, each batch computed only from its own day's rows.  The
-per-day table itself is the batches summed by publication day, compacted
-into ``daily`` after every merge.
+The store keeps every merged batch's partial aggregates, tagged with the
+batch day, under ``batches``; each merge run writes the batches it merged
+into one new folder ``batches/run=<id>``, a handful of files however many
+days it covers.  Batches whose day is already present there are skipped, so
+merging a batch a second time changes nothing.  All pending batches are
+merged in one distributed job, each batch computed only from its own day's
+rows.  The per-day table itself, ``daily``, is the batches summed by
+publication day, rewritten after every merge.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tonetide.functions.dates import date_by_ymd
 from tonetide.functions.scores import clean_score
+from tonetide.operators.joins import broadcast_if_small
 from tonetide.schema import DATE, INGESTED_AT, SCORE
 
 BATCH_DAY = "batch_day"
+BATCHES = "batches"
+DAILY = "daily"
+RUN = "run"
 SECONDS_PER_DAY = 86_400
 
 
@@ -44,35 +52,43 @@ def batch_deltas(articles: DataFrame) -> DataFrame:
 
 
 def merged_batch_days(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The batch days already merged into the store; None for a new store."""
     try:
-        return spark.read.parquet(f"{store_dir}/batches").select(BATCH_DAY).distinct()
+        return spark.read.parquet(f"{store_dir}/{BATCHES}").select(BATCH_DAY).distinct()
     except AnalysisException:
         return None
 
 
 def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str) -> None:
-    """Merges every batch not merged before, then compacts ``daily``.
+    """Merges every batch not merged before, then rewrites ``daily``.
 
-    Batches are rebalanced by batch day before writing, so each merged
-    batch becomes a few files of the advisory size even when one day
-    carries a large share of the feed.
+    Articles of merged batch days are dropped before aggregating, by an
+    anti-join against the merged days (one row per day, so broadcast after a
+    size check).  The pending batches' partial aggregates are small (batch
+    days times publication days); they are kept for the emptiness check and
+    the write, so the feed is scanned once.
     """
-    deltas = batch_deltas(articles)
     done = merged_batch_days(spark, store_dir)
-    pending = deltas if done is None else deltas.join(done, BATCH_DAY, "left_anti")
-    (
-        pending.hint("rebalance", BATCH_DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_DAY)
-        .parquet(f"{store_dir}/batches")
-    )
+    pending = articles
+    if done is not None:
+        pending = articles.join(
+            broadcast_if_small(done), utc_day(INGESTED_AT) == F.col(BATCH_DAY), "left_anti"
+        )
+    deltas = batch_deltas(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not deltas.isEmpty():
+            deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={uuid.uuid4().hex}")
+    finally:
+        deltas.unpersist()
     compact_daily(spark, store_dir)
 
 
 def compact_daily(spark: SparkSession, store_dir: str) -> None:
     """Rewrites ``daily``: the merged batches summed by publication day."""
-    batches = spark.read.parquet(f"{store_dir}/batches")
+    try:
+        batches = spark.read.parquet(f"{store_dir}/{BATCHES}")
+    except AnalysisException:
+        return
     daily = batches.groupBy("date").agg(
         F.sum("n_articles").cast("bigint").alias("n_articles"),
         F.sum("n_scored").cast("bigint").alias("n_scored"),
@@ -81,8 +97,15 @@ def compact_daily(spark: SparkSession, store_dir: str) -> None:
     daily = daily.withColumn(
         "score_sum", F.when(F.col("n_scored") > 0, F.col("score_sum"))
     ).withColumn("avg_afinn", F.try_divide(F.col("score_sum"), F.col("n_scored")))
-    daily.write.mode("overwrite").parquet(f"{store_dir}/daily")
+    daily.write.mode("overwrite").parquet(f"{store_dir}/{DAILY}")
+
+
+DAILY_SCHEMA = "date date, n_articles bigint, n_scored bigint, score_sum double, avg_afinn double"
 
 
 def read_daily(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir}/daily")
+    """The stored per-day table; no rows before anything was merged."""
+    try:
+        return spark.read.parquet(f"{store_dir}/{DAILY}")
+    except AnalysisException:
+        return spark.createDataFrame([], DAILY_SCHEMA)
