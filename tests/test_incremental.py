@@ -123,3 +123,27 @@ def test_incremental_csv_load_loads_each_file_once(spark, tmp_path):
     assert multiset(again.select(*csv_exports.ARTICLE_COLUMNS, "file_name")) == multiset(
         csv_exports.read_exports(spark, str(landing)).select(*csv_exports.ARTICLE_COLUMNS, "file_name")
     )
+
+
+def test_running_aggregate_snapshots_fold_updates(spark, odd, tmp_path):
+    src = spark.read.parquet(f"{odd}/news_articles.parquet")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    keys, count = [CATEGORY, LABEL], [F.count(F.lit(1)).alias("count")]
+    expected = multiset(labels.label_counts(src, keys))
+
+    def run():
+        stream = running.article_stream(spark, landing, max_files_per_trigger=1)
+        schema = running.run_running_aggregate(stream, keys, count, state, compact_every=2)
+        return running.current_result(spark, state, keys, ["count"], schema)
+
+    land_parts(spark, src, landing, 5, 0, 3)
+    run()
+    land_parts(spark, src, landing, 5, 3, 5)
+    got = run()
+    # Five one-file batches: snapshots after batches 1 and 3, batch 4 read as an update.
+    snaps = spark.read.parquet(f"{state}/{running.SNAPSHOTS}").select(running.UPTO).distinct().collect()
+    assert sorted(r[0] for r in snaps) == [1, 3]
+    assert multiset(got) == expected
+    # The latest snapshot alone is the whole result up to its batch.
+    upto3 = spark.read.parquet(f"{state}/{running.SNAPSHOTS}/{running.UPTO}=3")
+    assert sum(r["count"] for r in upto3.collect()) < src.count()

@@ -8,6 +8,13 @@ overwrite, so a batch replayed after a failure rewrites the same folder and
 never double-counts.  The current result is, per key, the row of the
 highest batch that touched it.
 
+So that reading the current result does not grow with the age of the
+stream, every ``compact_every``-th batch also folds the previous snapshot
+and the updates since into ``snapshots/upto=N``; a reader takes the latest
+snapshot and only the updates after it.  Snapshots are written inside the
+batch, before Spark commits it, so a snapshot exists for every committed
+batch that is due one.
+
 Restarting with the same folder resumes from the last committed batch;
 rows arriving any time after their publication date are counted, because
 no watermark ever drops state.
@@ -25,6 +32,11 @@ from pyspark.sql.utils import AnalysisException
 from tonetide.schema import ARTICLE_SCHEMA
 
 BATCH = "batch_id"
+UPTO = "upto"
+UPDATES = "updates"
+SNAPSHOTS = "snapshots"
+# Fold the updates into a snapshot every this many micro-batches.
+COMPACT_EVERY = 16
 
 
 def article_stream(
@@ -47,22 +59,52 @@ def article_stream(
     return reader.parquet(folder)
 
 
+def _latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the values of the row with the highest batch id (a partial
+    aggregate, so a key updated in every batch never gathers its rows)."""
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH))
+    return rows.groupBy(*keys).agg(latest.alias("__v")).select(
+        *keys, *[F.col(f"__v.{v}").alias(v) for v in values]
+    )
+
+
+def _folded(
+    spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str], upto: int, every: int
+) -> DataFrame:
+    """The current result as of batch ``upto``: the snapshot written
+    ``every`` batches earlier plus the updates since."""
+    updates = spark.read.parquet(f"{state_dir}/{UPDATES}").where(
+        (F.col(BATCH) > upto - every) & (F.col(BATCH) <= upto)
+    )
+    rows = updates.select(*keys, *values, BATCH)
+    if upto - every >= 0:
+        previous = spark.read.parquet(f"{state_dir}/{SNAPSHOTS}/{UPTO}={upto - every}")
+        rows = rows.unionByName(previous.select(*keys, *values, F.lit(upto - every).alias(BATCH)))
+    return _latest(rows, keys, values)
+
+
 def run_running_aggregate(
     stream: DataFrame,
     keys: Sequence[str],
     aggregates: Sequence[Column],
     state_dir: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> T.StructType:
     """Runs the keyed aggregate over everything available now, then stops,
     and returns the schema of the aggregated rows.
 
     Call again after more files land: the query resumes from its checkpoint.
+    ``compact_every`` must stay the same for the life of ``state_dir``.
     """
-    updates = f"{state_dir}/updates"
+    spark = stream.sparkSession
     aggregated = stream.groupBy(*keys).agg(*aggregates)
+    values = [c for c in aggregated.columns if c not in keys]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{state_dir}/{UPDATES}/{BATCH}={batch_id}")
+        if batch_id % compact_every == compact_every - 1:
+            snapshot = _folded(spark, state_dir, keys, values, batch_id, compact_every)
+            snapshot.write.mode("overwrite").parquet(f"{state_dir}/{SNAPSHOTS}/{UPTO}={batch_id}")
 
     query = (
         aggregated.writeStream.outputMode("update")
@@ -83,12 +125,23 @@ def current_result(
     schema: T.StructType,
 ) -> DataFrame:
     """Per key, the values emitted by the latest batch that updated it.
-    ``schema`` is that of the aggregated rows; no rows before any batch."""
+    ``schema`` is that of the aggregated rows; no rows before any batch.
+
+    Reads the latest snapshot and the updates after it; the snapshot's batch
+    number is one value brought to the driver, so both reads prune to their
+    partitions by literal filters.
+    """
     try:
-        updates = spark.read.parquet(f"{state_dir}/updates")
+        updates = spark.read.parquet(f"{state_dir}/{UPDATES}")
     except AnalysisException:
         return spark.createDataFrame([], schema).select(*keys, *values)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH))
-    return updates.groupBy(*keys).agg(latest.alias("__v")).select(
-        *keys, *[F.col(f"__v.{v}").alias(v) for v in values]
-    )
+    rows = updates.select(*keys, *values, BATCH)
+    try:
+        snapshots = spark.read.parquet(f"{state_dir}/{SNAPSHOTS}")
+        upto = snapshots.agg(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        upto = None
+    if upto is not None:
+        snapshot = snapshots.where(F.col(UPTO) == upto).select(*keys, *values, F.col(UPTO).alias(BATCH))
+        rows = rows.where(F.col(BATCH) > upto).unionByName(snapshot)
+    return _latest(rows, keys, values)
