@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonetide.functions.dates import date_by_prefix, date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
 from tonetide.operators import labels, outliers, periods, quality, trends
-from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, DATE, ID, LABEL, SCORE, SOURCE
+from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, DATE, ID, INGESTED_AT, LABEL, SCORE, SOURCE
 from tonetide.sources.articles import read_articles
 
 
@@ -118,6 +118,62 @@ def source_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return share.select(SOURCE, "month", "n_articles", "n_scored", "avg_sentiment", "month_share")
 
 
+def label_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sign of the lexicon score lines up with the sentiment label,
+    per category.
+
+    score_sign is positive, zero or negative for a score, missing for a null
+    or NaN one.  One row per observed category, label (both exact text, null
+    their own value) and sign, with n its rows and label_share its share of
+    the category's rows under that label, so a label whose articles mostly
+    score the other way stands out.
+    """
+    s = clean_score(SCORE)
+    sign = (
+        F.when(s.isNull(), F.lit("missing"))
+        .when(s > 0, F.lit("positive"))
+        .when(s < 0, F.lit("negative"))
+        .otherwise(F.lit("zero"))
+    )
+    counts = labels.label_counts(
+        read_articles(spark, data_dir).withColumn("score_sign", sign), [CATEGORY, LABEL, "score_sign"], out="n"
+    )
+    return labels.with_share(counts, [CATEGORY, LABEL], count="n", out="label_share")
+
+
+# Records arriving more than this many hours after their publication day
+# began count as late.
+LATE_AFTER_HOURS = 72
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after publication the feed delivers articles, per month.
+
+    The delay of a record is the whole hours from the start (UTC) of its
+    publication day (rule P, else rule Y) to its ingested_at.  One row per
+    publication month, null its own month: n_articles all its rows; n_dated
+    those with a publication day; the exact median and 95th percentile and
+    the maximum of their delays; n_late those later than
+    ``LATE_AFTER_HOURS`` hours, and late_share their share of n_dated.  Whole
+    hours keep the exact percentiles' per-value counts small however large
+    the feed.  The profile shows how long a streaming aggregate must keep
+    state open for late records.
+    """
+    day = publication_day(DATE)
+    hours = F.floor(
+        (F.unix_seconds(F.col(INGESTED_AT)) - F.unix_date(day).cast("bigint") * 86_400) / 3_600
+    ).cast("bigint")
+    df = read_articles(spark, data_dir).select(month_floor(day).alias("month"), hours.alias("delay"))
+    return df.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_articles"),
+        F.count("delay").alias("n_dated"),
+        F.median("delay").alias("median_delay_hours"),
+        F.percentile("delay", 0.95).alias("p95_delay_hours"),
+        F.max("delay").alias("max_delay_hours"),
+        F.count(F.when(F.col("delay") > LATE_AFTER_HOURS, 1)).alias("n_late"),
+    ).withColumn("late_share", F.try_divide(F.col("n_late"), F.col("n_dated")))
+
+
 def daily_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score per category and publication day (rule Y)."""
     df = read_articles(spark, data_dir).withColumn(DATE, date_by_ymd(DATE))
