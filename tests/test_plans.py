@@ -95,3 +95,74 @@ def test_results_survive_repartitioning(spark, sf, tmp_path):
         a = [tuple(r) for r in job(spark, sf).collect()]
         b = [tuple(r) for r in job(spark, str(tmp_path)).collect()]
         assert diff(a, b) == [], job.__name__
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+_PASS_THROUGH = ("Project", "Filter", "WholeStageCodegen", "InputAdapter", "Sort", "BroadcastExchange", "Exchange")
+_REDUCING = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "WindowGroupLimit")
+
+
+def _reduced(node) -> bool:
+    """The rows ``node`` produces come out of an aggregate or a partial
+    top-k (joins of such rows included), not straight from a scan."""
+    name = node.nodeName().split(" ")[0]
+    if name in _REDUCING:
+        return True
+    if name in _PASS_THROUGH or name.endswith("Join"):
+        kids = _children(node)
+        return bool(kids) and all(_reduced(k) for k in kids)
+    return False
+
+
+def _reduced_before_shuffle(node) -> list[str]:
+    """Hash shuffles whose input is not reduced first."""
+    bad = []
+    if node.nodeName() == "Exchange" and "hashpartitioning" in node.toString():
+        if not _reduced(_children(node)[0]):
+            bad.append(node.toString().splitlines()[0])
+    for child in _children(node):
+        bad += _reduced_before_shuffle(child)
+    return bad
+
+
+SKEW_SAFE_JOBS = BATCH_JOBS + [
+    getattr(trends, n)
+    for n in [
+        "source_month_sentiment", "rolling_daily_sentiment", "label_score_agreement", "arrival_delay_profile",
+        "monthly_outlier_counts", "outliers_by_category_label", "monthly_stats_without_outliers",
+        "category_monthly_stats", "daily_sentiment_by_category", "period_shift_by_category",
+    ]
+] + [getattr(words, n) for n in ["word_counts", "term_matrix", "period_comparison", "monthly_comparison_terms"]]
+
+
+@pytest.mark.parametrize("job", SKEW_SAFE_JOBS, ids=lambda f: f.__name__)
+def test_rows_are_reduced_before_every_shuffle(spark, sf, job):
+    """A key holding a third of all rows is cut down inside each task, so no
+    shuffle carries raw rows to one task per key."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        physical = job(spark, sf)._jdf.queryExecution().executedPlan()
+        assert _reduced_before_shuffle(physical) == []
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_trailing_mean_needs_no_global_window(spark, sf):
+    p = plan(trends.rolling_daily_sentiment(spark, sf))
+    assert "Window" not in p and "SinglePartition" not in p
+
+
+def test_raw_shuffle_is_flagged(spark, sf):
+    from pyspark.sql import Window
+
+    raw = spark.read.parquet(f"{sf}/news_articles.parquet")
+    ranked = raw.withColumn("r", F.row_number().over(Window.partitionBy("category_level_1").orderBy("id")))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _reduced_before_shuffle(ranked._jdf.queryExecution().executedPlan()) != []
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -92,32 +92,32 @@ def grouped_iqr_fences(
     Rows are first reduced to one row per group and distinct score with its
     frequency (a partial hash aggregate, so a hot group costs no more than
     its distinct scores).  The quartiles are weighted percentiles over those
-    pairs, and the outliers are counted by joining the pairs, not the raw
-    rows, with the per-group fences.
+    pairs.  The pairs are then joined with their group's fences (one row per
+    group) and summed per group, which counts the outliers and carries the
+    fences; groups whose scores are all missing keep null fences and count
+    no outliers.
     """
     pairs = (
         df.select(*keys, clean_score(score).alias("score"))
         .groupBy(*keys, "score")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    scored = pairs.where(F.col("score").isNotNull())
-    fences = scored.groupBy(*keys).agg(
-        F.sum("freq").alias("n_scored"),
-        F.percentile("score", [0.25, 0.75], F.col("freq")).alias("q"),
-    ).select(*keys, "n_scored", *_fences_from_quartiles(F.col("q"), multiplier))
-    outliers = (
-        join_on_keys(scored, fences.select(*keys, "lower_bound", "upper_bound"), keys)
-        .where((F.col("score") < F.col("lower_bound")) | (F.col("score") > F.col("upper_bound")))
+    fences = (
+        pairs.where(F.col("score").isNotNull())
         .groupBy(*keys)
-        .agg(F.sum("freq").alias("n_outliers"))
+        .agg(
+            F.sum("freq").alias("n_scored"),
+            F.percentile("score", [0.25, 0.75], F.col("freq")).alias("q"),
+        )
+        .select(*keys, "n_scored", *_fences_from_quartiles(F.col("q"), multiplier))
     )
-    groups = pairs.select(*keys).distinct()
+    outside = (F.col("score") < F.col("lower_bound")) | (F.col("score") > F.col("upper_bound"))
     return (
-        join_on_keys(join_on_keys(groups, fences, keys, "left"), outliers, keys, "left")
-        .select(
-            *keys,
-            F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
-            *FENCE_COLUMNS,
-            F.coalesce("n_outliers", F.lit(0)).cast("bigint").alias("n_outliers"),
+        join_on_keys(pairs, fences, keys, "left")
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(F.max("n_scored"), F.lit(0)).cast("bigint").alias("n_scored"),
+            *[F.max(c).alias(c) for c in FENCE_COLUMNS],
+            F.coalesce(F.sum(F.when(outside, F.col("freq"))), F.lit(0)).cast("bigint").alias("n_outliers"),
         )
     )
