@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tonetide.schema import ARTICLE_COLUMNS
+from tonetide.streaming.running import MAX_FILES_PER_TRIGGER
 from tonetide.sources.csv_exports import (
     EXPORT_READ_OPTIONS,
     FILE_NAME,
@@ -27,9 +28,11 @@ from tonetide.sources.csv_exports import (
 
 
 def load_new_exports(
-    spark: SparkSession, landing: str, table_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, table_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> None:
-    """Appends the records of files not loaded before to the stored table."""
+    """Appends the records of files not loaded before to the stored table,
+    at most ``max_files_per_trigger`` files per micro-batch (``None`` for no
+    bound)."""
     reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).options(**EXPORT_READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -37,19 +37,23 @@ UPDATES = "updates"
 SNAPSHOTS = "snapshots"
 # Fold the updates into a snapshot every this many micro-batches.
 COMPACT_EVERY = 16
+# Files per micro-batch: a backlog is worked off in several bounded batches
+# instead of one batch holding everything that has landed.
+MAX_FILES_PER_TRIGGER = 1_000
 
 
 def article_stream(
     spark: SparkSession,
     folder: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Articles arriving as Parquet files anywhere under ``folder``.
 
     ``file_glob`` limits the stream to matching file names, so a folder
     holding several tables can still be streamed.  Files are taken oldest
-    first; ``max_files_per_trigger`` bounds a micro-batch.
+    first; ``max_files_per_trigger`` bounds a micro-batch (``None`` for no
+    bound).
     """
     reader = spark.readStream.schema(ARTICLE_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
