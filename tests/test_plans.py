@@ -166,3 +166,22 @@ def test_raw_shuffle_is_flagged(spark, sf):
         assert _reduced_before_shuffle(ranked._jdf.queryExecution().executedPlan()) != []
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_long_stop_list_is_not_broadcast_and_gives_same_words(spark, sf):
+    from tonetide.operators import terms
+    from tonetide.sources.articles import read_articles, read_stop_words
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        toks = terms.tokens(read_articles(spark, sf))
+        stop = read_stop_words(spark, sf)
+        shuffled = terms.remove_stop_words(toks, stop, max_broadcast_rows=10)
+        assert "BroadcastHashJoin" not in plan(shuffled)
+        broadcast = terms.remove_stop_words(toks, stop)
+        assert "BroadcastHashJoin" in plan(broadcast)
+        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonetide.functions.text import words
-from tonetide.operators.joins import broadcast_if_small, join_on_keys
+from tonetide.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_on_keys
 from tonetide.schema import CONTENT, ID, LABEL, LABELS
 
 TOP_WORDS = 50
@@ -41,11 +41,19 @@ def tokens(
     return df.select(*keep, F.explode(words(text)).alias(out))
 
 
-def remove_stop_words(tokens_df: DataFrame, stop_words: DataFrame, word: str = "word") -> DataFrame:
+def remove_stop_words(
+    tokens_df: DataFrame,
+    stop_words: DataFrame,
+    word: str = "word",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """Drops occurrences of stop words (exact text).  A word listed by
-    several lexicons is removed once; other rows pass unchanged."""
+    several lexicons is removed once; other rows pass unchanged.  The
+    distinct stop list is broadcast when it has at most
+    ``max_broadcast_rows`` words; a longer list is joined by shuffle."""
     stop = stop_words.select(F.col("word").alias(word)).where(F.col(word).isNotNull()).distinct()
-    return tokens_df.join(broadcast_if_small(stop), on=word, how="left_anti").select(*tokens_df.columns)
+    lookup = broadcast_if_small(stop, max_broadcast_rows)
+    return tokens_df.join(lookup, on=word, how="left_anti").select(*tokens_df.columns)
 
 
 def word_counts(words_df: DataFrame, keys: Sequence[str] = (LABEL,), word: str = "word") -> DataFrame:

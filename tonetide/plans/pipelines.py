@@ -38,8 +38,9 @@ def build_article_store(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Exports every article to headed CSV files and reads them back."""
-    folder = out_dir or job_dir(spark, "csv_roundtrip")
+    """Exports every article to headed CSV files and reads them back; a
+    rerun over the same input replaces the earlier export."""
+    folder = out_dir or _state_dir(spark, "csv_roundtrip", data_dir)
     articles = read_articles(spark, data_dir).select(*ARTICLE_COLUMNS)
     return csv_exports.csv_roundtrip(spark, articles, folder)
 
