@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tonetide.functions.dates import date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
 from tonetide.operators import labels, outliers, periods, terms, trends
+from tonetide.plans import words
 from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, CONTENT, DATE, LABEL, SCORE
 from tonetide.shared import job_dir
 from tonetide.sources import csv_exports, store
@@ -57,15 +58,13 @@ def report_tables(articles: DataFrame, stop_words: DataFrame) -> dict[str, DataF
         F.col("month").asc_nulls_last()
     )
     sliced = periods.period_slice(articles.select(DATE, LABEL, CONTENT))
-    words = terms.remove_stop_words(terms.tokens(sliced, keep=["period", LABEL]), stop_words)
-    matrix = terms.term_matrix(terms.word_counts(words, ["period", LABEL]), group=["period"])
     return {
         "category_month": trends.category_month_sentiment(articles),
         "label_mix": labels.stacked_shares(labels.label_counts(articles, [CATEGORY, LABEL]), [CATEGORY]),
         "daily": daily,
         "monthly_stats": monthly,
         "outliers": outliers.score_outliers(articles, outliers.iqr_fences(articles)),
-        "comparison_terms": terms.comparison_terms(matrix, group=["period"]).drop("rank"),
+        "comparison_terms": words.comparison_by_period(sliced, stop_words),
     }
 
 
@@ -167,9 +166,9 @@ def stream_word_counts(spark: SparkSession, data_dir: str, state_dir: str | None
 
 def word_count_stream(spark: SparkSession, stream: DataFrame, stop_words: DataFrame, state_dir: str) -> DataFrame:
     dated = stream.withColumn("month", month_floor(publication_day(DATE)))
-    words = terms.remove_stop_words(terms.tokens(dated, keep=["month", LABEL]), stop_words)
+    word_rows = terms.remove_stop_words(terms.tokens(dated, keep=["month", LABEL]), stop_words)
     schema = running.run_running_aggregate(
-        words, ["month", LABEL, "word"], [F.count(F.lit(1)).alias("n")], state_dir
+        word_rows, ["month", LABEL, "word"], [F.count(F.lit(1)).alias("n")], state_dir
     )
     return running.current_result(spark, state_dir, ["month", LABEL, "word"], ["n"], schema)
 

@@ -14,6 +14,7 @@ from tonetide.functions.dates import month_floor, publication_day
 from tonetide.operators import periods, terms
 from tonetide.schema import CATEGORY, CONTENT, DATE, ID, LABEL
 from tonetide.sources.articles import read_articles, read_stop_words
+from tonetide.sources.store import MONTH, PUB_DATE, read_article_store
 
 TOP_WORDS_PER_LABEL = 20
 
@@ -55,11 +56,27 @@ def comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.comparison_terms(term_matrix(spark, data_dir)).drop("rank")
 
 
+def comparison_by_period(sliced: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Comparison words of each period of ``sliced`` (rows with ``period``,
+    the label and the content), every period scored independently."""
+    words_df = terms.remove_stop_words(terms.tokens(sliced, keep=["period", LABEL]), stop_words)
+    matrix = terms.term_matrix(terms.word_counts(words_df, ["period", LABEL]), group=["period"])
+    return terms.comparison_terms(matrix, group=["period"]).drop("rank")
+
+
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison words of each period, computed independently."""
-    counts = terms.word_counts(_period_words(spark, data_dir), ["period", LABEL])
-    matrix = terms.term_matrix(counts, group=["period"])
-    return terms.comparison_terms(matrix, group=["period"]).drop("rank")
+    sliced = periods.period_slice(read_articles(spark, data_dir).select(DATE, LABEL, CONTENT))
+    return comparison_by_period(sliced, read_stop_words(spark, data_dir))
+
+
+def stored_period_comparison(spark: SparkSession, store_dir: str, data_dir: str) -> DataFrame:
+    """:func:`period_comparison` over an article store written by
+    ``build_article_store``: the publication day is read, not parsed, and
+    only the month folders of January and December 2019 are listed and
+    read.  Stop words come from ``data_dir``."""
+    store = read_article_store(spark, store_dir).select(PUB_DATE, MONTH, LABEL, CONTENT)
+    return comparison_by_period(periods.stored_period_slice(store), read_stop_words(spark, data_dir))
 
 
 def monthly_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
