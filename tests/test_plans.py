@@ -185,3 +185,18 @@ def test_long_stop_list_is_not_broadcast_and_gives_same_words(spark, sf):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_small_scan_is_spread_and_large_scan_left_alone(spark, test_data_dir, tmp_path):
+    from tonetide.sources.articles import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.read.parquet(f"{test_data_dir}/sf0.001/news_articles.parquet")
+    assert small.rdd.getNumPartitions() < cores
+    spread = spread_small_scan(small)
+    assert spread.rdd.getNumPartitions() == cores
+    assert spread.exceptAll(small).count() == 0 and small.exceptAll(spread).count() == 0
+
+    small.repartition(cores * 2).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    assert spread_small_scan(many) is many

@@ -21,7 +21,7 @@ from tonetide.plans import words
 from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, CONTENT, DATE, LABEL, SCORE
 from tonetide.shared import job_dir
 from tonetide.sources import csv_exports, store
-from tonetide.sources.articles import articles_path, read_articles, read_stop_words
+from tonetide.sources.articles import articles_path, read_articles, read_stop_words, spread_small_scan
 from tonetide.streaming import csv_load, running, upsert
 
 # Bump when the layout of stored state changes, so old state is not resumed.
@@ -57,7 +57,7 @@ def report_tables(articles: DataFrame, stop_words: DataFrame) -> dict[str, DataF
     monthly = trends.score_stats(trends.with_ymd_month(articles), ["month"]).orderBy(
         F.col("month").asc_nulls_last()
     )
-    sliced = periods.period_slice(articles.select(DATE, LABEL, CONTENT))
+    sliced = spread_small_scan(periods.period_slice(articles.select(DATE, LABEL, CONTENT)))
     return {
         "category_month": trends.category_month_sentiment(articles),
         "label_mix": labels.stacked_shares(labels.label_counts(articles, [CATEGORY, LABEL]), [CATEGORY]),

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from tonetide.functions.dates import month_floor, publication_day
 from tonetide.operators import periods, terms
 from tonetide.schema import CATEGORY, CONTENT, DATE, ID, LABEL
-from tonetide.sources.articles import read_articles, read_stop_words
+from tonetide.sources.articles import read_articles, read_stop_words, spread_small_scan
 from tonetide.sources.store import MONTH, PUB_DATE, read_article_store
 
 TOP_WORDS_PER_LABEL = 20
 
 
+def _text_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article table for jobs that split text, spread over all cores
+    when the input is small (see ``spread_small_scan``)."""
+    return spread_small_scan(read_articles(spark, data_dir))
+
+
 def _content_words(spark: SparkSession, data_dir: str, df: DataFrame, keep) -> DataFrame:
     return terms.remove_stop_words(terms.tokens(df, keep=keep), read_stop_words(spark, data_dir))
 
@@ -26,17 +32,18 @@ def _content_words(spark: SparkSession, data_dir: str, df: DataFrame, keep) -> D
 def _period_words(spark: SparkSession, data_dir: str, only: str | None = None) -> DataFrame:
     chosen = [p for p in periods.DEFAULT_PERIODS if only is None or p[0] == only]
     sliced = periods.period_slice(read_articles(spark, data_dir).select(DATE, LABEL, CONTENT), chosen)
+    sliced = spread_small_scan(sliced)
     return _content_words(spark, data_dir, sliced, ["period", LABEL])
 
 
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence of every article, lower-cased."""
-    return terms.tokens(read_articles(spark, data_dir), keep=[ID, LABEL])
+    return terms.tokens(_text_articles(spark, data_dir), keep=[ID, LABEL])
 
 
 def content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word occurrences with stop words removed."""
-    return _content_words(spark, data_dir, read_articles(spark, data_dir), [ID, LABEL])
+    return _content_words(spark, data_dir, _text_articles(spark, data_dir), [ID, LABEL])
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +74,7 @@ def comparison_by_period(sliced: DataFrame, stop_words: DataFrame) -> DataFrame:
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison words of each period, computed independently."""
     sliced = periods.period_slice(read_articles(spark, data_dir).select(DATE, LABEL, CONTENT))
-    return comparison_by_period(sliced, read_stop_words(spark, data_dir))
+    return comparison_by_period(spread_small_scan(sliced), read_stop_words(spark, data_dir))
 
 
 def stored_period_comparison(spark: SparkSession, store_dir: str, data_dir: str) -> DataFrame:
@@ -82,7 +89,7 @@ def stored_period_comparison(spark: SparkSession, store_dir: str, data_dir: str)
 def monthly_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison words of every calendar month, each month independent."""
     df = (
-        read_articles(spark, data_dir)
+        _text_articles(spark, data_dir)
         .select(month_floor(publication_day(DATE)).alias("month"), LABEL, CONTENT)
         .where(F.col("month").isNotNull())
     )
@@ -93,7 +100,7 @@ def monthly_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison words within each news category, over all dates."""
-    df = read_articles(spark, data_dir)
+    df = _text_articles(spark, data_dir)
     counts = terms.word_counts(_content_words(spark, data_dir, df, [CATEGORY, LABEL]), [CATEGORY, LABEL])
     matrix = terms.term_matrix(counts, group=[CATEGORY])
     return terms.comparison_terms(matrix, group=[CATEGORY], keep_counts=False)
@@ -101,6 +108,6 @@ def category_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent content words under each label."""
-    df = read_articles(spark, data_dir)
+    df = _text_articles(spark, data_dir)
     counts = terms.word_counts(_content_words(spark, data_dir, df, [LABEL]), [LABEL])
     return terms.top_words(counts, [LABEL], TOP_WORDS_PER_LABEL)

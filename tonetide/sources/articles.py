@@ -39,6 +39,28 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_columns(spark.read.parquet(articles_path(data_dir)))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spreads a small Parquet scan over every core before per-row work.
+
+    Spark already cuts a scan into at least one split per core once the
+    input exceeds about ``spark.sql.files.openCostInBytes`` (4 MB) per core,
+    so a scan with fewer splits than the cluster has cores is below that
+    size; then a round-robin repartition to the default parallelism costs at
+    most a few megabytes per core and lets tokenising use all of them.  A
+    larger scan is returned untouched, so its text is never shuffled.  Call
+    it on a read followed only by row-wise steps (filters, projections,
+    generators), whose splits are counted without running a job, and after
+    any filter, so only the kept rows move; streaming inputs are returned as
+    they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-word lookup: one row per distinct word over all lexicons."""
     return (
