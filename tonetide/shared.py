@@ -18,7 +18,11 @@ LIBRARY_FOLDER = "tonetide"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; an error when it is unset."""
-    path = spark.sparkContext.getCheckpointDir()
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except NotImplementedError:
+        # A remote session has no context; the setting alone names the folder.
+        path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:

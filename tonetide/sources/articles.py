@@ -55,10 +55,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except NotImplementedError:
+        # A remote session exposes neither; leave the scan as Spark cut it.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
