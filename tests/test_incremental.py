@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tonetide.operators import labels, terms, trends
-from tonetide.plans import pipelines
+from tonetide.plans import exports, stateful
 from tonetide.sources import csv_exports
 from tonetide.sources.articles import read_stop_words
 from tonetide.streaming import running, upsert
@@ -44,11 +44,11 @@ def test_label_count_stream_resumes(spark, odd, tmp_path):
     src = spark.read.parquet(f"{odd}/news_articles.parquet")
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     land_parts(spark, src, landing, 4, 0, 2)
-    first = pipelines.label_count_stream(spark, running.article_stream(spark, landing, max_files_per_trigger=1), state)
+    first = stateful.label_count_stream(spark, running.article_stream(spark, landing, max_files_per_trigger=1), state)
     assert sum(r["count"] for r in first.collect()) < src.count()
     land_parts(spark, src, landing, 4, 2, 4)
     for _ in range(2):
-        got = pipelines.label_count_stream(spark, running.article_stream(spark, landing, max_files_per_trigger=1), state)
+        got = stateful.label_count_stream(spark, running.article_stream(spark, landing, max_files_per_trigger=1), state)
         assert multiset(got) == multiset(labels.label_counts(src, [CATEGORY, LABEL]))
 
 
@@ -57,7 +57,7 @@ def test_category_month_and_word_streams(spark, odd, tmp_path):
     landing = str(tmp_path / "landing")
     land_parts(spark, src, landing, 3, 0, 3)
     stream = running.article_stream(spark, landing, max_files_per_trigger=2)
-    cells = pipelines.category_month_stream(spark, stream, str(tmp_path / "s1"))
+    cells = stateful.category_month_stream(spark, stream, str(tmp_path / "s1"))
     expected = trends.category_month_sentiment(src)
     got = {(r[0], r[1]): r[2] for r in cells.collect()}
     want = {(r[0], r[1]): r[2] for r in expected.collect()}
@@ -66,7 +66,7 @@ def test_category_month_and_word_streams(spark, odd, tmp_path):
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v)
 
     stop = read_stop_words(spark, odd)
-    counts = pipelines.word_count_stream(spark, running.article_stream(spark, landing), stop, str(tmp_path / "s2"))
+    counts = stateful.word_count_stream(spark, running.article_stream(spark, landing), stop, str(tmp_path / "s2"))
     from tonetide.functions.dates import month_floor, publication_day
 
     dated = src.withColumn("month", month_floor(publication_day("date")))
@@ -77,7 +77,7 @@ def test_category_month_and_word_streams(spark, odd, tmp_path):
 def test_empty_stream_gives_no_rows(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    got = pipelines.label_count_stream(spark, running.article_stream(spark, str(landing)), str(tmp_path / "s"))
+    got = stateful.label_count_stream(spark, running.article_stream(spark, str(landing)), str(tmp_path / "s"))
     assert got.count() == 0 and got.columns == [CATEGORY, LABEL, "count"]
 
 
@@ -115,11 +115,11 @@ def test_incremental_csv_load_loads_each_file_once(spark, tmp_path):
 
     land("a/f1.csv", [1, 2, 2])
     land("a/f2.csv", [3])
-    first = pipelines.incremental_csv_load(spark, str(landing), table)
+    first = exports.incremental_csv_load(spark, str(landing), table)
     assert sorted(r.id for r in first.collect()) == [1, 2, 2, 3]
     land("b/f3.csv", [4, 5])
-    pipelines.incremental_csv_load(spark, str(landing), table)
-    again = pipelines.incremental_csv_load(spark, str(landing), table)
+    exports.incremental_csv_load(spark, str(landing), table)
+    again = exports.incremental_csv_load(spark, str(landing), table)
     assert multiset(again.select(*csv_exports.ARTICLE_COLUMNS, "file_name")) == multiset(
         csv_exports.read_exports(spark, str(landing)).select(*csv_exports.ARTICLE_COLUMNS, "file_name")
     )

@@ -4,7 +4,7 @@ and a rerun replaces its output."""
 from __future__ import annotations
 
 from tests.compare import diff
-from tonetide.plans import pipelines, trends, words
+from tonetide.plans import stateful, trends, words
 
 OWN_JOBS = {
     "category_month": trends.category_month_sentiment,
@@ -19,12 +19,12 @@ OWN_JOBS = {
 def test_report_tables_equal_their_jobs_and_rerun_replaces(spark, test_data_dir, tmp_path):
     data_dir = f"{test_data_dir}/odd"
     out = str(tmp_path / "report")
-    first = {r.output: r.n_rows for r in pipelines.sentiment_trends_report(spark, data_dir, out).collect()}
-    assert list(first) == pipelines.REPORT_OUTPUTS
+    first = {r.output: r.n_rows for r in stateful.sentiment_trends_report(spark, data_dir, out).collect()}
+    assert list(first) == stateful.REPORT_OUTPUTS
     for name, job in OWN_JOBS.items():
         expected = job(spark, data_dir)
         written = spark.read.parquet(f"{out}/{name}").select(*expected.columns)
         assert first[name] == expected.count(), name
         assert diff([tuple(r) for r in written.collect()], [tuple(r) for r in expected.collect()]) == [], name
-    again = {r.output: r.n_rows for r in pipelines.sentiment_trends_report(spark, data_dir, out).collect()}
+    again = {r.output: r.n_rows for r in stateful.sentiment_trends_report(spark, data_dir, out).collect()}
     assert again == first

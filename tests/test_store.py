@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.compare import diff
-from tonetide.plans import pipelines, words
+from tonetide.plans import stateful, words
 
 
 def test_stored_period_comparison_reads_two_months(spark, test_data_dir, tmp_path):
     data_dir = f"{test_data_dir}/odd"
     store_dir = str(tmp_path / "store")
-    stored = pipelines.build_article_store(spark, data_dir, store_dir)
+    stored = stateful.build_article_store(spark, data_dir, store_dir)
     assert stored.count() == spark.read.parquet(f"{data_dir}/news_articles.parquet").count()
 
     from_store = words.stored_period_comparison(spark, store_dir, data_dir)
@@ -31,7 +31,7 @@ def test_stored_period_comparison_reads_two_months(spark, test_data_dir, tmp_pat
 def test_store_months_hold_their_rows(spark, test_data_dir, tmp_path):
     data_dir = f"{test_data_dir}/odd"
     store_dir = str(tmp_path / "store")
-    pipelines.build_article_store(spark, data_dir, store_dir)
+    stateful.build_article_store(spark, data_dir, store_dir)
     jan = spark.read.parquet(store_dir).where(F.col("month") == F.lit("2019-01-01").cast("date"))
     assert jan.count() > 0
     assert jan.where(F.trunc("pub_date", "month") != F.col("month")).count() == 0

@@ -1,4 +1,4 @@
-"""Jobs that write: the article store, CSV exports, the full report, the
+"""Jobs that write or keep state: the article store, the full report, the
 per-day upsert table and the streaming aggregates.
 
 Each job writes under a folder it is given, or, by default, under its own
@@ -18,34 +18,27 @@ from tonetide.functions.dates import date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
 from tonetide.operators import labels, outliers, periods, terms, trends
 from tonetide.plans import words
-from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, CONTENT, DATE, LABEL, SCORE
+from tonetide.schema import CATEGORY, CONTENT, DATE, LABEL, SCORE
 from tonetide.shared import job_dir
-from tonetide.sources import csv_exports, store
+from tonetide.sources import store
 from tonetide.sources.articles import articles_path, read_articles, read_stop_words, spread_small_scan
-from tonetide.streaming import csv_load, running, upsert
+from tonetide.streaming import running, upsert
 
 # Bump when the layout of stored state changes, so old state is not resumed.
 STATE_VERSION = "2"
 
 
-def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The default folder of ``job`` over ``data_dir`` under the shared folder."""
     return job_dir(spark, job, key=f"{STATE_VERSION}:{data_dir}")
 
 
 def build_article_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates the feed and stores it once, partitioned by month."""
-    folder = out_dir or _state_dir(spark, "article_store", data_dir)
+    folder = out_dir or state_folder(spark, "article_store", data_dir)
     return store.write_article_store(read_articles(spark, data_dir), folder)
 
 
-def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Exports every article to headed CSV files and reads them back; a
-    rerun over the same input replaces the earlier export."""
-    folder = out_dir or _state_dir(spark, "csv_roundtrip", data_dir)
-    articles = read_articles(spark, data_dir).select(*ARTICLE_COLUMNS)
-    return csv_exports.csv_roundtrip(spark, articles, folder)
-
-
 # ---------------------------------------------------------------- report
 
 REPORT_OUTPUTS = ["category_month", "label_mix", "daily", "monthly_stats", "outliers", "comparison_terms"]
@@ -80,7 +73,7 @@ def sentiment_trends_report(spark: SparkSession, data_dir: str, out_dir: str | N
     stages of one table (a global quantile, a top-k) run beside the scans of
     the others instead of leaving the cluster idle between jobs.
     """
-    folder = out_dir or _state_dir(spark, "sentiment_trends_report", data_dir)
+    folder = out_dir or state_folder(spark, "sentiment_trends_report", data_dir)
     articles = read_articles(spark, data_dir)
     tables = report_tables(articles, read_stop_words(spark, data_dir))
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -107,7 +100,7 @@ def sentiment_trends_report(spark: SparkSession, data_dir: str, out_dir: str | N
 def daily_sentiment_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merges the feed into the stored per-day table, one ingest day per
     batch, skipping batches merged before; returns the stored table."""
-    folder = store_dir or _state_dir(spark, "daily_sentiment_upsert", data_dir)
+    folder = store_dir or state_folder(spark, "daily_sentiment_upsert", data_dir)
     upsert.merge_daily_batches(spark, read_articles(spark, data_dir), folder)
     return upsert.read_daily(spark, folder).select("date", "n_articles", "n_scored", "score_sum", "avg_afinn")
 
@@ -129,7 +122,7 @@ def stream_category_month_sentiment(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Category-by-month mean score kept current as articles stream in."""
-    folder = state_dir or _state_dir(spark, "stream_category_month_sentiment", data_dir)
+    folder = state_dir or state_folder(spark, "stream_category_month_sentiment", data_dir)
     return category_month_stream(spark, _stream(spark, data_dir), folder)
 
 
@@ -147,7 +140,7 @@ def category_month_stream(spark: SparkSession, stream: DataFrame, state_dir: str
 
 def stream_label_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Articles per category and label kept current as articles stream in."""
-    folder = state_dir or _state_dir(spark, "stream_label_counts", data_dir)
+    folder = state_dir or state_folder(spark, "stream_label_counts", data_dir)
     return label_count_stream(spark, _stream(spark, data_dir), folder)
 
 
@@ -160,7 +153,7 @@ def label_count_stream(spark: SparkSession, stream: DataFrame, state_dir: str) -
 
 def stream_word_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Monthly content-word counts per label kept current as articles stream in."""
-    folder = state_dir or _state_dir(spark, "stream_word_counts", data_dir)
+    folder = state_dir or state_folder(spark, "stream_word_counts", data_dir)
     return word_count_stream(spark, _stream(spark, data_dir), read_stop_words(spark, data_dir), folder)
 
 
@@ -171,27 +164,3 @@ def word_count_stream(spark: SparkSession, stream: DataFrame, stop_words: DataFr
         word_rows, ["month", LABEL, "word"], [F.count(F.lit(1)).alias("n")], state_dir
     )
     return running.current_result(spark, state_dir, ["month", LABEL, "word"], ["n"], schema)
-
-
-# ---------------------------------------------------------------- CSV landing folder
-
-def ingest_csv_exports(spark: SparkSession, landing: str) -> DataFrame:
-    """Typed article rows from every export file in the landing folder."""
-    return csv_exports.read_exports(spark, landing)
-
-
-def csv_ingest_report(spark: SparkSession, landing: str) -> DataFrame:
-    """Per-file validation report of the landed export files."""
-    return csv_exports.export_report(csv_exports.read_raw_exports(spark, landing))
-
-
-def csv_category_month_sentiment(spark: SparkSession, landing: str) -> DataFrame:
-    """The heatmap cells computed straight from the landed export files."""
-    return trends.category_month_sentiment(csv_exports.read_exports(spark, landing))
-
-
-def incremental_csv_load(spark: SparkSession, landing: str, table_dir: str) -> DataFrame:
-    """Loads export files not loaded before into the stored article table
-    and returns the table."""
-    csv_load.load_new_exports(spark, landing, table_dir)
-    return csv_load.read_loaded(spark, table_dir)
