@@ -7,8 +7,8 @@ merging is commutative and a day's figures never depend on batch order.
 
 The store keeps every merged batch's partial aggregates, tagged with the
 batch day, under ``batches``; each merge run writes the batches it merged
-into one new folder ``batches/run=<id>``, a handful of files however many
-days it covers.  Batches whose day is already present there are skipped, so
+into one new folder ``batches/run=<first day>_<last day>``, a handful of
+files however many days it covers.  Batches whose day is already present there are skipped, so
 merging a batch a second time changes nothing.  All pending batches are
 merged in one distributed job, each batch computed only from its own day's
 rows.  The per-day table itself, ``daily``, is the batches summed by
@@ -17,8 +17,6 @@ publication day, rewritten after every merge.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +63,13 @@ def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str
     Articles of merged batch days are dropped before aggregating, by an
     anti-join against the merged days (one row per day, so broadcast after a
     size check).  The pending batches' partial aggregates are small (batch
-    days times publication days); they are kept for the emptiness check and
-    the write, so the feed is scanned once.
+    days times publication days); they are kept for reading their day range
+    and for the write, so the feed is scanned once.
+
+    The run's folder is named by its first and last pending batch day.  Both
+    days are merged by the run, so no later run can have the same name; a run
+    retried after a failure, or started twice at once, rewrites the same
+    folder instead of adding a second copy of the same batches.
     """
     done = merged_batch_days(spark, store_dir)
     pending = articles
@@ -76,8 +79,10 @@ def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str
         )
     deltas = batch_deltas(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not deltas.isEmpty():
-            deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={uuid.uuid4().hex}")
+        first, last = deltas.agg(F.min(BATCH_DAY), F.max(BATCH_DAY)).first()
+        if first is not None:
+            run = f"{first.isoformat()}_{last.isoformat()}"
+            deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={run}")
     finally:
         deltas.unpersist()
     compact_daily(spark, store_dir)
