@@ -133,10 +133,13 @@ SKEW_SAFE_JOBS = BATCH_JOBS + [
     getattr(trends, n)
     for n in [
         "source_month_sentiment", "rolling_daily_sentiment", "label_score_agreement", "arrival_delay_profile",
+        "late_record_shift",
         "monthly_outlier_counts", "outliers_by_category_label", "monthly_stats_without_outliers",
         "category_monthly_stats", "daily_sentiment_by_category", "period_shift_by_category",
     ]
-] + [getattr(words, n) for n in ["word_counts", "term_matrix", "period_comparison", "monthly_comparison_terms"]]
+] + [getattr(words, n) for n in [
+    "word_counts", "term_matrix", "period_comparison", "monthly_comparison_terms", "outlet_comparison_terms",
+]]
 
 
 @pytest.mark.parametrize("job", SKEW_SAFE_JOBS, ids=lambda f: f.__name__)

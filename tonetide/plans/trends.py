@@ -174,6 +174,38 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("late_share", F.try_divide(F.col("n_late"), F.col("n_dated")))
 
 
+def late_record_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much records delivered late move each heatmap cell.
+
+    Cells are those of ``category_month_sentiment`` (category and month by
+    rule P, nulls their own values).  A record is on time when it arrived at
+    most ``LATE_AFTER_HOURS`` whole hours after the start (UTC) of its
+    publication day; records without a day are never on time.  Per cell:
+    n_articles and avg_sentiment over all records, n_on_time and
+    avg_on_time over the on-time ones (scores skipping null and NaN), and
+    shift = avg_sentiment - avg_on_time, the change the late records made.
+    """
+    day = date_by_prefix(DATE)
+    hours = F.floor(
+        (F.unix_seconds(F.col(INGESTED_AT)) - F.unix_date(day).cast("bigint") * 86_400) / 3_600
+    )
+    on_time = F.coalesce(hours <= LATE_AFTER_HOURS, F.lit(False))
+    s = clean_score(SCORE)
+    df = read_articles(spark, data_dir).select(
+        CATEGORY, month_floor(day).alias("month"), s.alias("score"), on_time.alias("on_time")
+    )
+    return (
+        df.groupBy(CATEGORY, "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_articles"),
+            F.avg("score").alias("avg_sentiment"),
+            F.count(F.when(F.col("on_time"), 1)).alias("n_on_time"),
+            F.avg(F.when(F.col("on_time"), F.col("score"))).alias("avg_on_time"),
+        )
+        .withColumn("shift", F.col("avg_sentiment") - F.col("avg_on_time"))
+    )
+
+
 def daily_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score per category and publication day (rule Y)."""
     df = read_articles(spark, data_dir).withColumn(DATE, date_by_ymd(DATE))

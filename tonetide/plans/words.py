@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tonetide.functions.dates import month_floor, publication_day
 from tonetide.operators import periods, terms
-from tonetide.schema import CATEGORY, CONTENT, DATE, ID, LABEL
+from tonetide.schema import CATEGORY, CONTENT, DATE, ID, LABEL, SOURCE
 from tonetide.sources.articles import read_articles, read_stop_words, spread_small_scan
 from tonetide.sources.store import MONTH, PUB_DATE, read_article_store
 
@@ -106,6 +106,21 @@ def category_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.comparison_terms(matrix, group=[CATEGORY], keep_counts=False)
 
 
+def outlet_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison words within each outlet (``source``), over all dates.
+
+    As :func:`category_comparison_terms` with outlets as the groups (exact
+    text, null its own outlet).  One outlet may carry a large share of the
+    feed: its words are counted inside each task first, and its top 50 are
+    cut per task before the final shuffle, so it never gathers its whole
+    vocabulary in one task.
+    """
+    df = _text_articles(spark, data_dir)
+    counts = terms.word_counts(_content_words(spark, data_dir, df, [SOURCE, LABEL]), [SOURCE, LABEL])
+    matrix = terms.term_matrix(counts, group=[SOURCE])
+    return terms.comparison_terms(matrix, group=[SOURCE], keep_counts=False)
+
+
 def top_words_per_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent content words under each label."""
     df = _text_articles(spark, data_dir)
