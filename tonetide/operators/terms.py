@@ -79,6 +79,23 @@ def term_matrix(
     )
 
 
+def label_matrix(
+    words_df: DataFrame,
+    group: Sequence[str] = (),
+    label: str = LABEL,
+    labels: Sequence[str] = LABELS,
+    word: str = "word",
+) -> DataFrame:
+    """:func:`term_matrix` straight from word occurrences: one aggregate
+    counts each label conditionally, so the matrix costs one shuffle of
+    partial counts keyed by group and word, not a count by label followed
+    by a second shuffle to pivot."""
+    kept = words_df.where(F.col(label).isin(list(labels)))
+    return kept.groupBy(*group, word).agg(
+        *[F.count(F.when(F.col(label) == lab, 1)).alias(lab) for lab in labels]
+    )
+
+
 def comparison_terms(
     matrix: DataFrame,
     group: Sequence[str] = (),

@@ -54,8 +54,7 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """January 2019 word-by-label count matrix."""
-    counts = terms.word_counts(_period_words(spark, data_dir, "jan_2019"), [LABEL])
-    return terms.term_matrix(counts)
+    return terms.label_matrix(_period_words(spark, data_dir, "jan_2019"))
 
 
 def comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def comparison_by_period(sliced: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Comparison words of each period of ``sliced`` (rows with ``period``,
     the label and the content), every period scored independently."""
     words_df = terms.remove_stop_words(terms.tokens(sliced, keep=["period", LABEL]), stop_words)
-    matrix = terms.term_matrix(terms.word_counts(words_df, ["period", LABEL]), group=["period"])
+    matrix = terms.label_matrix(words_df, group=["period"])
     return terms.comparison_terms(matrix, group=["period"]).drop("rank")
 
 
@@ -93,16 +92,14 @@ def monthly_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(month_floor(publication_day(DATE)).alias("month"), LABEL, CONTENT)
         .where(F.col("month").isNotNull())
     )
-    counts = terms.word_counts(_content_words(spark, data_dir, df, ["month", LABEL]), ["month", LABEL])
-    matrix = terms.term_matrix(counts, group=["month"])
+    matrix = terms.label_matrix(_content_words(spark, data_dir, df, ["month", LABEL]), group=["month"])
     return terms.comparison_terms(matrix, group=["month"], keep_counts=False)
 
 
 def category_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison words within each news category, over all dates."""
     df = _text_articles(spark, data_dir)
-    counts = terms.word_counts(_content_words(spark, data_dir, df, [CATEGORY, LABEL]), [CATEGORY, LABEL])
-    matrix = terms.term_matrix(counts, group=[CATEGORY])
+    matrix = terms.label_matrix(_content_words(spark, data_dir, df, [CATEGORY, LABEL]), group=[CATEGORY])
     return terms.comparison_terms(matrix, group=[CATEGORY], keep_counts=False)
 
 
@@ -116,8 +113,7 @@ def outlet_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary in one task.
     """
     df = _text_articles(spark, data_dir)
-    counts = terms.word_counts(_content_words(spark, data_dir, df, [SOURCE, LABEL]), [SOURCE, LABEL])
-    matrix = terms.term_matrix(counts, group=[SOURCE])
+    matrix = terms.label_matrix(_content_words(spark, data_dir, df, [SOURCE, LABEL]), group=[SOURCE])
     return terms.comparison_terms(matrix, group=[SOURCE], keep_counts=False)
 
 
