@@ -8,11 +8,12 @@ merging is commutative and a day's figures never depend on batch order.
 The store keeps every merged batch's partial aggregates, tagged with the
 batch day, under ``batches``; each merge run writes the batches it merged
 into one new folder ``batches/run=<first day>_<last day>``, a handful of
-files however many days it covers.  Batches whose day is already present there are skipped, so
-merging a batch a second time changes nothing.  All pending batches are
-merged in one distributed job, each batch computed only from its own day's
-rows.  The per-day table itself, ``daily``, is the batches summed by
-publication day, rewritten after every merge.
+files however many days it covers.  Batches whose day is already present
+there are skipped, so merging a batch a second time changes nothing.  All
+pending batches are merged in one distributed job, each batch computed only
+from its own day's rows.  The per-day table itself, ``daily``, is the
+batches summed by publication day, rewritten after every merge.  One merge
+runs at a time per store.
 """
 
 from __future__ import annotations
@@ -67,9 +68,9 @@ def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str
     and for the write, so the feed is scanned once.
 
     The run's folder is named by its first and last pending batch day.  Both
-    days are merged by the run, so no later run can have the same name; a run
-    retried after a failure, or started twice at once, rewrites the same
-    folder instead of adding a second copy of the same batches.
+    days are merged by the run, so no later run can have the same name, and
+    a run retried after a failure rewrites its own folder instead of adding
+    a second copy of the same batches.
     """
     done = merged_batch_days(spark, store_dir)
     pending = articles
