@@ -109,11 +109,14 @@ def daily_sentiment_upsert(spark: SparkSession, data_dir: str, store_dir: str |
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table as a stream: a folder of part files is streamed as
-    it is; a single file is streamed from its folder, filtered by name."""
+    it is; a table stored as one file is streamed from its folder, filtered
+    by name (a streaming source needs a folder).  Which of the two it is
+    shows in the path of the file one row comes from, so no file list is
+    brought to the driver."""
     path = articles_path(data_dir)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rsplit("/", 1)[1]):
-        folder, name = path.rsplit("/", 1)
+    folder, name = path.rsplit("/", 1)
+    first = spark.read.parquet(path).select(F.col("_metadata.file_path")).first()
+    if first is not None and first[0].rstrip("/").endswith("/" + name):
         return running.article_stream(spark, folder, file_glob=name)
     return running.article_stream(spark, path)
 
