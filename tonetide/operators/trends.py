@@ -140,11 +140,13 @@ def trailing_sums(
     their slots empty instead of stretching the window; only days present
     in ``daily`` are returned, and null days are left out.
     """
+    if days < 1:
+        raise ValueError(f"a trailing window needs at least one day, not {days}")
     lag = F.col("__lag")
     spread = daily.where(F.col(day).isNotNull()).select(
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("__lag"),
         F.col(day).alias("__from"),
-        *{*sums, *keep},
+        *dict.fromkeys([*sums, *keep]),
     )
     return (
         spread.groupBy(F.date_add("__from", lag).alias(day))
