@@ -63,3 +63,18 @@ def test_long_tokens_are_one_word(spark, text):
     df = spark.createDataFrame([(text,)], "t string")
     (row,) = df.select(F.size(words("t")).alias("n"), F.length(words("t")[0]).alias("len")).collect()
     assert row.n == 1 and row.len == len(text)
+
+
+def test_hours_after_day_start(spark):
+    from tonetide.functions import hours_after_day_start
+
+    rows = [
+        (dt.datetime(2019, 1, 5, 23, 59, 59), D(2019, 1, 5), 23),
+        (dt.datetime(2019, 1, 8, 0, 0, 0), D(2019, 1, 5), 72),
+        (dt.datetime(2019, 1, 4, 23, 30, 0), D(2019, 1, 5), -1),
+        (None, D(2019, 1, 5), None),
+        (dt.datetime(2019, 1, 5, 1, 0, 0), None, None),
+    ]
+    df = spark.createDataFrame([r[:2] for r in rows], "ts timestamp, day date")
+    got = [r.h for r in df.select(hours_after_day_start("ts", "day").alias("h")).collect()]
+    assert got == [r[2] for r in rows]

@@ -3,6 +3,7 @@
 from tonetide.functions.dates import (
     date_by_prefix,
     date_by_ymd,
+    hours_after_day_start,
     month_floor,
     month_label,
     publication_day,
@@ -15,6 +16,7 @@ __all__ = [
     "clean_score",
     "date_by_prefix",
     "date_by_ymd",
+    "hours_after_day_start",
     "month_floor",
     "month_label",
     "publication_day",

@@ -65,6 +65,14 @@ def month_floor(day: Column | str) -> Column:
     return F.trunc(_as_column(day), "month")
 
 
+def hours_after_day_start(ts: Column | str, day: Column | str) -> Column:
+    """Whole hours from the start (UTC) of ``day`` to the timestamp ``ts``,
+    negative when ``ts`` is earlier; null when either is null.  Both sides
+    are counted from the epoch, so the session time zone plays no part."""
+    seconds = F.unix_seconds(_as_column(ts)) - F.unix_date(_as_column(day)).cast("bigint") * 86_400
+    return F.floor(seconds / 3_600).cast("bigint")
+
+
 def month_label(month: Column | str) -> Column:
     """English axis label such as ``Jan 2019``."""
     return F.date_format(_as_column(month), MONTH_LABEL_FORMAT)

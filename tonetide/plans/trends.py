@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.functions.dates import date_by_prefix, date_by_ymd, month_floor, publication_day
+from tonetide.functions.dates import (
+    date_by_prefix,
+    date_by_ymd,
+    hours_after_day_start,
+    month_floor,
+    publication_day,
+)
 from tonetide.functions.scores import clean_score
 from tonetide.operators import labels, outliers, periods, quality, trends
 from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, DATE, ID, INGESTED_AT, LABEL, SCORE, SOURCE
@@ -160,9 +166,7 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     state open for late records.
     """
     day = publication_day(DATE)
-    hours = F.floor(
-        (F.unix_seconds(F.col(INGESTED_AT)) - F.unix_date(day).cast("bigint") * 86_400) / 3_600
-    ).cast("bigint")
+    hours = hours_after_day_start(INGESTED_AT, day)
     df = read_articles(spark, data_dir).select(month_floor(day).alias("month"), hours.alias("delay"))
     return df.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_articles"),
@@ -186,10 +190,7 @@ def late_record_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     shift = avg_sentiment - avg_on_time, the change the late records made.
     """
     day = date_by_prefix(DATE)
-    hours = F.floor(
-        (F.unix_seconds(F.col(INGESTED_AT)) - F.unix_date(day).cast("bigint") * 86_400) / 3_600
-    )
-    on_time = F.coalesce(hours <= LATE_AFTER_HOURS, F.lit(False))
+    on_time = F.coalesce(hours_after_day_start(INGESTED_AT, day) <= LATE_AFTER_HOURS, F.lit(False))
     s = clean_score(SCORE)
     df = read_articles(spark, data_dir).select(
         CATEGORY, month_floor(day).alias("month"), s.alias("score"), on_time.alias("on_time")
