@@ -68,12 +68,13 @@ def test_long_tokens_are_one_word(spark, text):
 def test_hours_after_day_start(spark):
     from tonetide.functions import hours_after_day_start
 
+    utc = dt.timezone.utc
     rows = [
-        (dt.datetime(2019, 1, 5, 23, 59, 59), D(2019, 1, 5), 23),
-        (dt.datetime(2019, 1, 8, 0, 0, 0), D(2019, 1, 5), 72),
-        (dt.datetime(2019, 1, 4, 23, 30, 0), D(2019, 1, 5), -1),
+        (dt.datetime(2019, 1, 5, 23, 59, 59, tzinfo=utc), D(2019, 1, 5), 23),
+        (dt.datetime(2019, 1, 8, 0, 0, 0, tzinfo=utc), D(2019, 1, 5), 72),
+        (dt.datetime(2019, 1, 4, 23, 30, 0, tzinfo=utc), D(2019, 1, 5), -1),
         (None, D(2019, 1, 5), None),
-        (dt.datetime(2019, 1, 5, 1, 0, 0), None, None),
+        (dt.datetime(2019, 1, 5, 1, 0, 0, tzinfo=utc), None, None),
     ]
     df = spark.createDataFrame([r[:2] for r in rows], "ts timestamp, day date")
     got = [r.h for r in df.select(hours_after_day_start("ts", "day").alias("h")).collect()]
