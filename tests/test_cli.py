@@ -27,3 +27,19 @@ def test_report_and_upsert_commands(spark, test_data_dir, tmp_path, capsys):
     assert cli.main(["upsert", "--data", data_dir, "--store", str(tmp_path / "u")], spark) == 0
     out = capsys.readouterr().out
     assert "comparison_terms:" in out and "per-day table holds" in out
+
+
+def test_stream_store_and_csv_commands(spark, test_data_dir, tmp_path, capsys):
+    data_dir = f"{test_data_dir}/sf0.001"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # An invented export file with one record.
+    (landing / "a.csv").write_text(
+        "id,date,source,url,title,content,category_level_1,category_level_2,afinn_score,bing_sentiment,lang,ingested_at\n"
+        "1,2019-01-05,W,u,t,text,cat,sub,2,positive,en,2019-01-06T00:00:00\n"
+    )
+    assert cli.main(["stream", "label_counts", "--data", data_dir, "--state", str(tmp_path / "s")], spark) == 0
+    assert cli.main(["store", "--data", data_dir, "--out", str(tmp_path / "store")], spark) == 0
+    assert cli.main(["load-csv", "--landing", str(landing), "--table", str(tmp_path / "t")], spark) == 0
+    out = capsys.readouterr().out
+    assert "label_counts:" in out and "article store written" in out and "holds 1 records" in out
