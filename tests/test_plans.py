@@ -28,13 +28,27 @@ def sf(test_data_dir):
     return f"{test_data_dir}/sf0.01"
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda f: f.__name__)
+def _all_batch_jobs():
+    from tonetide import cli
+
+    return [cli.BATCH_JOBS[n] for n in sorted(cli.BATCH_JOBS)]
+
+
+# Jobs over scores, dates and labels only; the rest return whole rows, profile
+# every column or split the text.
+WHOLE_ROW_JOBS = {"score_outliers", "period_slice", "dedupe_redeliveries", "column_null_profile"}
+SCORE_JOBS = [
+    f for f in _all_batch_jobs() if f.__module__ == trends.__name__ and f.__name__ not in WHOLE_ROW_JOBS
+]
+
+
+@pytest.mark.parametrize("job", _all_batch_jobs(), ids=lambda f: f.__name__)
 def test_no_python_evaluation(spark, sf, job):
     p = plan(job(spark, sf))
     assert "EvalPython" not in p and "PythonUDF" not in p
 
 
-@pytest.mark.parametrize("job", [trends.category_month_sentiment, trends.monthly_stats, trends.iqr_fences])
+@pytest.mark.parametrize("job", SCORE_JOBS, ids=lambda f: f.__name__)
 def test_score_jobs_skip_text(spark, sf, job):
     p = plan(job(spark, sf))
     schemas = [line for line in p.splitlines() if "ReadSchema" in line or "FileScan" in line]
