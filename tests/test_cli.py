@@ -43,3 +43,26 @@ def test_stream_store_and_csv_commands(spark, test_data_dir, tmp_path, capsys):
     assert cli.main(["load-csv", "--landing", str(landing), "--table", str(tmp_path / "t")], spark) == 0
     out = capsys.readouterr().out
     assert "label_counts:" in out and "article store written" in out and "holds 1 records" in out
+
+
+def test_custom_period_equals_that_month_of_the_monthly_comparison(spark, test_data_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tonetide.plans import words
+
+    data_dir, out = f"{test_data_dir}/sf0.01", str(tmp_path / "feb")
+    args = ["job", "period_comparison", "--data", data_dir, "--out", out, "--period", "feb_2019:2019-02-01:2019-02-28"]
+    assert cli.main(args, spark) == 0
+    got = spark.read.parquet(out)
+    assert {r.period for r in got.select("period").distinct().collect()} == {"feb_2019"}
+    monthly = words.monthly_comparison_terms(spark, data_dir).where(F.col("month") == F.lit(dt.date(2019, 2, 1)))
+    cols = ["word", "sentiment", "score", "weight"]
+    assert diff([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in monthly.select(*cols).collect()]) == []
+
+
+def test_periods_rejected_where_a_job_takes_none(spark, test_data_dir, tmp_path):
+    args = ["job", "daily_sentiment", "--data", f"{test_data_dir}/sf0.001", "--out", str(tmp_path / "d"),
+            "--period", "x:2019-01-01:2019-01-31"]
+    assert cli.main(args, spark) == 2

@@ -2,6 +2,8 @@
 
     python -m tonetide list
     python -m tonetide job category_month_sentiment --data /data/news --out /shared/out/heatmap
+    python -m tonetide job period_comparison --data /data/news --out /shared/out/words \
+        --period q1_2020:2020-01-01:2020-03-31 --period q1_2021:2021-01-01:2021-03-31
     python -m tonetide report --data /data/news --out /shared/reports/news
     python -m tonetide store --data /data/news --out /shared/news_store
     python -m tonetide upsert --data /data/news --store /shared/daily
@@ -17,6 +19,8 @@ write where their jobs always write and print a short summary.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -62,6 +66,21 @@ STREAMS = {
 }
 
 
+def _period(text: str) -> tuple[str, str, str]:
+    """NAME:FIRST:LAST with ISO days, both ends included."""
+    try:
+        name, first, last = text.split(":")
+        if dt.date.fromisoformat(first) > dt.date.fromisoformat(last):
+            raise ValueError
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected NAME:FIRST:LAST with ISO days in order, got {text!r}")
+    return name, first, last
+
+
+def _accepts_periods(job: Callable[..., DataFrame]) -> bool:
+    return "chosen" in inspect.signature(job).parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m tonetide", description="Sentiment-trend jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
@@ -70,6 +89,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(BATCH_JOBS), metavar="NAME", help="a job shown by list")
     job.add_argument("--data", required=True, help="folder holding news_articles.parquet and stop_words.parquet")
     job.add_argument("--out", required=True, help="output folder, replaced")
+    job.add_argument(
+        "--period",
+        action="append",
+        type=_period,
+        metavar="NAME:FIRST:LAST",
+        help="a period for the period jobs (repeatable; default January and December 2019)",
+    )
     report = sub.add_parser("report", help="write the six chart tables")
     report.add_argument("--data", required=True)
     report.add_argument("--out", required=True)
@@ -96,7 +122,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     spark = spark or SparkSession.builder.appName(f"tonetide {args.command}").getOrCreate()
     if args.command == "job":
-        BATCH_JOBS[args.name](spark, args.data).write.mode("overwrite").parquet(args.out)
+        job = BATCH_JOBS[args.name]
+        if args.period and not _accepts_periods(job):
+            print(f"{args.name} takes no periods", file=sys.stderr)
+            return 2
+        df = job(spark, args.data, args.period) if args.period else job(spark, args.data)
+        df.write.mode("overwrite").parquet(args.out)
         print(f"{args.name}: written to {args.out}")
     elif args.command == "report":
         for row in stateful.sentiment_trends_report(spark, args.data, args.out).collect():

@@ -7,6 +7,8 @@ DataFrame.  Only the columns a job uses are read from Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -333,14 +335,19 @@ def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_per_key(df).select(*df.columns)
 
 
-def period_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles of January 2019 and December 2019, labelled by period."""
-    return periods.period_slice(read_articles(spark, data_dir).select(*ARTICLE_COLUMNS))
+def period_slice(
+    spark: SparkSession, data_dir: str, chosen: Sequence[tuple[str, str, str]] = periods.DEFAULT_PERIODS
+) -> DataFrame:
+    """Articles of each period, labelled by period: January and December
+    2019 unless ``chosen`` names others as (name, first day, last day)."""
+    return periods.period_slice(read_articles(spark, data_dir).select(*ARTICLE_COLUMNS), chosen)
 
 
-def period_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_label_mix(
+    spark: SparkSession, data_dir: str, chosen: Sequence[tuple[str, str, str]] = periods.DEFAULT_PERIODS
+) -> DataFrame:
     """Label mix per category in each comparison period."""
-    sliced = period_slice(spark, data_dir)
+    sliced = period_slice(spark, data_dir, chosen)
     counts = labels.label_counts(sliced, ["period", CATEGORY, LABEL])
     return labels.with_share(counts, ["period", CATEGORY])
 

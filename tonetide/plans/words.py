@@ -7,6 +7,8 @@ period's text is split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,19 +72,29 @@ def comparison_by_period(sliced: DataFrame, stop_words: DataFrame) -> DataFrame:
     return terms.comparison_terms(matrix, group=["period"]).drop("rank")
 
 
-def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comparison words of each period, computed independently."""
-    sliced = periods.period_slice(read_articles(spark, data_dir).select(DATE, LABEL, CONTENT))
+def period_comparison(
+    spark: SparkSession, data_dir: str, chosen: Sequence[tuple[str, str, str]] = periods.DEFAULT_PERIODS
+) -> DataFrame:
+    """Comparison words of each period, computed independently: January and
+    December 2019 unless ``chosen`` names others as (name, first day, last
+    day)."""
+    sliced = periods.period_slice(read_articles(spark, data_dir).select(DATE, LABEL, CONTENT), chosen)
     return comparison_by_period(spread_small_scan(sliced), read_stop_words(spark, data_dir))
 
 
-def stored_period_comparison(spark: SparkSession, store_dir: str, data_dir: str) -> DataFrame:
+def stored_period_comparison(
+    spark: SparkSession,
+    store_dir: str,
+    data_dir: str,
+    chosen: Sequence[tuple[str, str, str]] = periods.DEFAULT_PERIODS,
+) -> DataFrame:
     """:func:`period_comparison` over an article store written by
     ``build_article_store``: the publication day is read, not parsed, and
-    only the month folders of January and December 2019 are listed and
-    read.  Stop words come from ``data_dir``."""
+    only the month folders the periods touch are listed and read.  Stop
+    words come from ``data_dir``."""
     store = read_article_store(spark, store_dir).select(PUB_DATE, MONTH, LABEL, CONTENT)
-    return comparison_by_period(periods.stored_period_slice(store), read_stop_words(spark, data_dir))
+    sliced = periods.stored_period_slice(store, chosen)
+    return comparison_by_period(sliced, read_stop_words(spark, data_dir))
 
 
 def monthly_comparison_terms(spark: SparkSession, data_dir: str) -> DataFrame:
