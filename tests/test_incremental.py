@@ -150,3 +150,29 @@ def test_running_aggregate_snapshots_fold_updates(spark, odd, tmp_path):
     # The latest snapshot alone is the whole result up to its batch.
     upto3 = spark.read.parquet(f"{state}/{running.SNAPSHOTS}/{running.UPTO}=3")
     assert sum(r["count"] for r in upto3.collect()) < src.count()
+
+
+def test_csv_store_grows_by_month_and_loads_each_file_once(spark, tmp_path):
+    from tonetide.operators import periods
+    from tonetide.sources.store import with_publication_dates
+
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    header = ",".join(csv_exports.ARTICLE_COLUMNS) + "\n"
+
+    def land(name, rows):
+        path = landing / name
+        os.makedirs(path.parent, exist_ok=True)
+        # Invented export records.
+        path.write_text(header + "".join(f"{i},{d},W,u,t,text {i},cat,s,{i},positive,en,2019-12-31T00:00:00\n" for i, d in rows))
+
+    land("f1.csv", [(1, "2019-01-03"), (2, "2019/12/9"), (3, "junk")])
+    exports.incremental_csv_store(spark, str(landing), store)
+    land("f2.csv", [(4, "20190105"), (5, "2019-12-31 10:00")])
+    exports.incremental_csv_store(spark, str(landing), store)
+    got = exports.incremental_csv_store(spark, str(landing), store)
+    want = with_publication_dates(csv_exports.read_exports(spark, str(landing)))
+    assert multiset(got.select(*want.columns)) == multiset(want)
+    months = {r.month for r in got.select("month").distinct().collect()}
+    assert {str(m) for m in months} == {"2019-01-01", "2019-12-01", "None"}
+    jan_dec = periods.stored_period_slice(got)
+    assert sorted(r.id for r in jan_dec.collect()) == [1, 2, 4, 5]

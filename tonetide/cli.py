@@ -112,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     load = sub.add_parser("load-csv", help="load newly landed CSV export files, each once")
     load.add_argument("--landing", required=True)
     load.add_argument("--table", required=True)
+    load.add_argument("--by-month", action="store_true", help="write an article store partitioned by month")
     return p
 
 
@@ -142,7 +143,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = STREAMS[args.name](spark, args.data, args.state)
         print(f"{args.name}: {result.count()} keys")
     elif args.command == "load-csv":
-        table = exports.incremental_csv_load(spark, args.landing, args.table)
+        load = exports.incremental_csv_store if args.by_month else exports.incremental_csv_load
+        table = load(spark, args.landing, args.table)
         print(f"article table holds {table.count()} records")
     return 0
 
