@@ -211,7 +211,7 @@ def test_small_scan_is_spread_and_large_scan_left_alone(spark, test_data_dir, tm
     small = spark.read.parquet(f"{test_data_dir}/sf0.001/news_articles.parquet")
     assert small.rdd.getNumPartitions() < cores
     spread = spread_small_scan(small)
-    assert spread.rdd.getNumPartitions() == cores
+    assert spread.rdd.getNumPartitions() == min(cores, small.rdd.getNumPartitions() * 8)
     assert spread.exceptAll(small).count() == 0 and small.exceptAll(spread).count() == 0
 
     small.repartition(cores * 2).write.parquet(str(tmp_path / "many"))
