@@ -66,3 +66,11 @@ def test_periods_rejected_where_a_job_takes_none(spark, test_data_dir, tmp_path)
     args = ["job", "daily_sentiment", "--data", f"{test_data_dir}/sf0.001", "--out", str(tmp_path / "d"),
             "--period", "x:2019-01-01:2019-01-31"]
     assert cli.main(args, spark) == 2
+
+
+def test_job_writes_headed_csv(spark, test_data_dir, tmp_path):
+    data_dir, out = f"{test_data_dir}/sf0.001", str(tmp_path / "monthly")
+    assert cli.main(["job", "monthly_stats", "--data", data_dir, "--out", out, "--format", "csv"], spark) == 0
+    back = spark.read.options(header="true", nullValue="NA", inferSchema="true").csv(out)
+    assert back.columns == ["month", "mean", "median", "sd"]
+    assert back.count() == trends.monthly_stats(spark, data_dir).count()

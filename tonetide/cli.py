@@ -12,7 +12,7 @@
 
 The Spark session comes from the environment (``spark-submit`` options or
 ``spark-defaults.conf``); nothing here sets cluster options.  ``job`` writes
-the job's table as Parquet, replacing earlier output; the other commands
+the job's table as Parquet (or headed CSV), replacing earlier output; the other commands
 write where their jobs always write and print a short summary.
 """
 
@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tonetide.plans import exports, stateful, trends, words
+from tonetide.sources.csv_exports import EXPORT_WRITE_OPTIONS
 
 # Batch jobs of (spark, data_dir), by name.
 BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -89,6 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(BATCH_JOBS), metavar="NAME", help="a job shown by list")
     job.add_argument("--data", required=True, help="folder holding news_articles.parquet and stop_words.parquet")
     job.add_argument("--out", required=True, help="output folder, replaced")
+    job.add_argument(
+        "--format",
+        choices=["parquet", "csv"],
+        default="parquet",
+        help="parquet, or headed CSV in the export dialect (missing values as NA) for charting tools",
+    )
     job.add_argument(
         "--period",
         action="append",
@@ -128,7 +135,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{args.name} takes no periods", file=sys.stderr)
             return 2
         df = job(spark, args.data, args.period) if args.period else job(spark, args.data)
-        df.write.mode("overwrite").parquet(args.out)
+        if args.format == "csv":
+            df.write.mode("overwrite").options(**EXPORT_WRITE_OPTIONS).csv(args.out)
+        else:
+            df.write.mode("overwrite").parquet(args.out)
         print(f"{args.name}: written to {args.out}")
     elif args.command == "report":
         for row in stateful.sentiment_trends_report(spark, args.data, args.out).collect():
