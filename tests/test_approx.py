@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tonetide.functions.dates import date_by_ymd, month_floor
-from tonetide.plans import trends
+from tonetide.plans import outliers, trends
 
 
 def scores_by_month(spark, data_dir):
@@ -34,7 +34,7 @@ def test_approx_iqr_fences_within_one_percent(spark, test_data_dir, folder):
     data_dir = f"{test_data_dir}/{folder}"
     xs = sorted(x for v in scores_by_month(spark, data_dir).values() for x in v)
     n = len(xs)
-    (row,) = trends.approx_iqr_fences(spark, data_dir).collect()
+    (row,) = outliers.approx_iqr_fences(spark, data_dir).collect()
     assert within_rank(row.q1, xs, 0.25 * (n - 1), 0.01 * n)
     assert within_rank(row.q3, xs, 0.75 * (n - 1), 0.01 * n)
     assert row.iqr == row.q3 - row.q1

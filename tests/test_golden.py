@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.tables import GOLDEN_ROWS, GOLDEN_STOP_WORDS, write_tables
-from tonetide.plans import trends, words
+from tonetide.plans import outliers, periods, trends, words
 
 D = dt.date
 
@@ -83,14 +83,14 @@ def test_monthly_stats_order_and_values(spark, golden):
 
 
 def test_fences_and_outliers(spark, golden):
-    (f,) = rows(trends.iqr_fences(spark, golden))
+    (f,) = rows(outliers.iqr_fences(spark, golden))
     assert f == {"q1": -0.5, "q3": 3.0, "iqr": 3.5, "lower_bound": -5.75, "upper_bound": 8.25}
-    assert [r["id"] for r in rows(trends.score_outliers(spark, golden))] == [8]
-    assert rows(trends.outlier_count(spark, golden)) == [{"n_outliers": 1}]
+    assert [r["id"] for r in rows(outliers.score_outliers(spark, golden))] == [8]
+    assert rows(outliers.outlier_count(spark, golden)) == [{"n_outliers": 1}]
 
 
 def test_period_slice(spark, golden):
-    got = {(r["period"], r["id"]) for r in rows(trends.period_slice(spark, golden))}
+    got = {(r["period"], r["id"]) for r in rows(periods.period_slice(spark, golden))}
     assert got == {("jan_2019", i) for i in (1, 2, 3, 4)} | {("dec_2019", 7), ("dec_2019", 8)}
 
 
@@ -132,7 +132,7 @@ def test_monthly_comparison_skips_one_sided_month(spark, golden):
 
 
 def test_category_iqr_fences(spark, golden):
-    got = {r["category_level_1"]: r for r in rows(trends.category_iqr_fences(spark, golden))}
+    got = {r["category_level_1"]: r for r in rows(outliers.category_iqr_fences(spark, golden))}
     assert got["weather"]["n_scored"] == 0 and got["weather"]["q1"] is None and got["weather"]["n_outliers"] == 0
     sport = got["sport"]
     # sport scores: 2, -1, 40

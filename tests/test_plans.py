@@ -6,17 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import diff
-from tonetide.plans import trends, words
+from tonetide.plans import outliers, quality, trends, words
+
+from tonetide.cli import BATCH_JOBS as JOBS_BY_NAME
 
 BATCH_JOBS = [
-    getattr(trends, n)
+    JOBS_BY_NAME[n]
     for n in [
         "category_month_sentiment", "category_month_scaled", "month_axis", "category_month_grid",
         "category_sentiment_share", "category_month_label_share", "daily_sentiment", "monthly_stats",
         "overall_stats", "iqr_fences", "score_outliers", "category_iqr_fences", "dedupe_redeliveries",
         "period_label_mix", "column_null_profile",
+        "content_words", "comparison_terms", "category_comparison_terms", "top_words_per_sentiment",
     ]
-] + [getattr(words, n) for n in ["content_words", "comparison_terms", "category_comparison_terms", "top_words_per_sentiment"]]
+]
 
 
 def plan(df) -> str:
@@ -29,16 +32,14 @@ def sf(test_data_dir):
 
 
 def _all_batch_jobs():
-    from tonetide import cli
-
-    return [cli.BATCH_JOBS[n] for n in sorted(cli.BATCH_JOBS)]
+    return [JOBS_BY_NAME[n] for n in sorted(JOBS_BY_NAME)]
 
 
 # Jobs over scores, dates and labels only; the rest return whole rows, profile
 # every column or split the text.
 WHOLE_ROW_JOBS = {"score_outliers", "period_slice", "dedupe_redeliveries", "column_null_profile"}
 SCORE_JOBS = [
-    f for f in _all_batch_jobs() if f.__module__ == trends.__name__ and f.__name__ not in WHOLE_ROW_JOBS
+    f for f in _all_batch_jobs() if f.__module__ != words.__name__ and f.__name__ not in WHOLE_ROW_JOBS
 ]
 
 
@@ -77,8 +78,8 @@ def test_shares_sum_to_one(spark, sf):
 
 
 def test_no_outlier_on_or_inside_fences(spark, sf):
-    (f,) = trends.iqr_fences(spark, sf).collect()
-    scores = [r.afinn_score for r in trends.score_outliers(spark, sf).collect()]
+    (f,) = outliers.iqr_fences(spark, sf).collect()
+    scores = [r.afinn_score for r in outliers.score_outliers(spark, sf).collect()]
     assert scores and all(s < f.lower_bound or s > f.upper_bound for s in scores)
 
 
@@ -92,7 +93,7 @@ def test_matrix_cells_sum_to_labelled_words(spark, sf):
 def test_dedupe_keeps_latest_record(spark, test_data_dir):
     data = f"{test_data_dir}/odd"
     src = spark.read.parquet(f"{data}/news_articles.parquet")
-    got = trends.dedupe_redeliveries(spark, data)
+    got = quality.dedupe_redeliveries(spark, data)
     assert got.count() == src.select("id").distinct().count()
     latest = src.groupBy("id").agg(F.max("ingested_at").alias("m"))
     joined = got.join(latest, "id")
@@ -105,7 +106,7 @@ def test_results_survive_repartitioning(spark, sf, tmp_path):
     src = spark.read.parquet(f"{sf}/news_articles.parquet")
     src.repartition(13).write.parquet(str(tmp_path / "news_articles.parquet"))
     spark.read.parquet(f"{sf}/stop_words.parquet").write.parquet(str(tmp_path / "stop_words.parquet"))
-    for job in (trends.monthly_stats, words.comparison_terms, trends.category_iqr_fences):
+    for job in (trends.monthly_stats, words.comparison_terms, outliers.category_iqr_fences):
         a = [tuple(r) for r in job(spark, sf).collect()]
         b = [tuple(r) for r in job(spark, str(tmp_path)).collect()]
         assert diff(a, b) == [], job.__name__
@@ -144,16 +145,15 @@ def _reduced_before_shuffle(node) -> list[str]:
 
 
 SKEW_SAFE_JOBS = BATCH_JOBS + [
-    getattr(trends, n)
+    JOBS_BY_NAME[n]
     for n in [
         "source_month_sentiment", "rolling_daily_sentiment", "label_score_agreement", "arrival_delay_profile",
-        "late_record_shift",
-        "monthly_outlier_counts", "outliers_by_category_label", "monthly_stats_without_outliers",
-        "category_monthly_stats", "daily_sentiment_by_category", "period_shift_by_category",
+        "late_record_shift", "monthly_outlier_counts", "outliers_by_category_label",
+        "monthly_stats_without_outliers", "category_monthly_stats", "daily_sentiment_by_category",
+        "period_shift_by_category", "word_counts", "term_matrix", "period_comparison",
+        "monthly_comparison_terms", "outlet_comparison_terms",
     ]
-] + [getattr(words, n) for n in [
-    "word_counts", "term_matrix", "period_comparison", "monthly_comparison_terms", "outlet_comparison_terms",
-]]
+]
 
 
 @pytest.mark.parametrize("job", SKEW_SAFE_JOBS, ids=lambda f: f.__name__)

@@ -4,14 +4,14 @@ and a rerun replaces its output."""
 from __future__ import annotations
 
 from tests.compare import diff
-from tonetide.plans import stateful, trends, words
+from tonetide.plans import outliers, stateful, trends, words
 
 OWN_JOBS = {
     "category_month": trends.category_month_sentiment,
     "label_mix": trends.category_sentiment_share,
     "daily": trends.daily_sentiment,
     "monthly_stats": trends.monthly_stats,
-    "outliers": trends.score_outliers,
+    "outliers": outliers.score_outliers,
     "comparison_terms": words.period_comparison,
 }
 

@@ -26,7 +26,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonetide.plans import exports, stateful, trends, words
+from tonetide.plans import exports, outliers, periods, quality, stateful, trends, words
 from tonetide.sources.csv_exports import EXPORT_WRITE_OPTIONS
 
 # Batch jobs of (spark, data_dir), by name.
@@ -39,15 +39,25 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                 "category_month_sentiment", "category_month_scaled", "month_axis", "category_month_grid",
                 "category_sentiment_counts", "category_sentiment_share", "category_month_label_share",
                 "monthly_label_share", "daily_sentiment", "daily_sentiment_by_category",
-                "rolling_daily_sentiment", "source_month_sentiment", "label_score_agreement",
-                "arrival_delay_profile", "late_record_shift", "monthly_stats", "category_monthly_stats",
-                "approx_monthly_stats", "overall_stats", "iqr_fences", "approx_iqr_fences", "score_outliers",
-                "outlier_count", "monthly_outlier_counts", "outliers_by_category_label",
-                "monthly_stats_without_outliers", "category_iqr_fences", "parse_dates", "date_parse_report",
-                "column_null_profile", "dedupe_redeliveries", "period_slice", "period_label_mix",
-                "period_shift_by_category",
+                "rolling_daily_sentiment", "source_month_sentiment", "monthly_stats", "category_monthly_stats",
+                "approx_monthly_stats", "overall_stats",
             ],
         ),
+        (
+            outliers,
+            [
+                "iqr_fences", "approx_iqr_fences", "score_outliers", "outlier_count", "monthly_outlier_counts",
+                "outliers_by_category_label", "monthly_stats_without_outliers", "category_iqr_fences",
+            ],
+        ),
+        (
+            quality,
+            [
+                "parse_dates", "date_parse_report", "column_null_profile", "dedupe_redeliveries",
+                "label_score_agreement", "arrival_delay_profile", "late_record_shift",
+            ],
+        ),
+        (periods, ["period_slice", "period_label_mix", "period_shift_by_category"]),
         (
             words,
             [

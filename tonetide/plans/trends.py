@@ -1,27 +1,20 @@
-"""Jobs over the scored articles: trends, label mixes and statistics.
+"""Jobs over the scored articles: category and month trends, label mixes,
+daily series and score statistics.
 
 Every job takes a Spark session and the folder holding the ``news_articles``
-(and, for word jobs, ``stop_words``) Parquet tables, and returns a lazy
-DataFrame.  Only the columns a job uses are read from Parquet.
+Parquet table and returns a lazy DataFrame.  Only the columns a job uses are
+read from Parquet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.functions.dates import (
-    date_by_prefix,
-    date_by_ymd,
-    hours_after_day_start,
-    month_floor,
-    publication_day,
-)
+from tonetide.functions.dates import date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
-from tonetide.operators import labels, outliers, periods, quality, trends
-from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, DATE, ID, INGESTED_AT, LABEL, SCORE, SOURCE
+from tonetide.operators import labels, trends
+from tonetide.schema import CATEGORY, DATE, LABEL, SCORE, SOURCE
 from tonetide.sources.articles import read_articles
 
 
@@ -126,89 +119,6 @@ def source_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return share.select(SOURCE, "month", "n_articles", "n_scored", "avg_sentiment", "month_share")
 
 
-def label_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the sign of the lexicon score lines up with the sentiment label,
-    per category.
-
-    score_sign is positive, zero or negative for a score, missing for a null
-    or NaN one.  One row per observed category, label (both exact text, null
-    their own value) and sign, with n its rows and label_share its share of
-    the category's rows under that label, so a label whose articles mostly
-    score the other way stands out.
-    """
-    s = clean_score(SCORE)
-    sign = (
-        F.when(s.isNull(), F.lit("missing"))
-        .when(s > 0, F.lit("positive"))
-        .when(s < 0, F.lit("negative"))
-        .otherwise(F.lit("zero"))
-    )
-    counts = labels.label_counts(
-        read_articles(spark, data_dir).withColumn("score_sign", sign), [CATEGORY, LABEL, "score_sign"], out="n"
-    )
-    return labels.with_share(counts, [CATEGORY, LABEL], count="n", out="label_share")
-
-
-# Records arriving more than this many hours after their publication day
-# began count as late.
-LATE_AFTER_HOURS = 72
-
-
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after publication the feed delivers articles, per month.
-
-    The delay of a record is the whole hours from the start (UTC) of its
-    publication day (rule P, else rule Y) to its ingested_at.  One row per
-    publication month, null its own month: n_articles all its rows; n_dated
-    those with a publication day; the exact median and 95th percentile and
-    the maximum of their delays; n_late those later than
-    ``LATE_AFTER_HOURS`` hours, and late_share their share of n_dated.  Whole
-    hours keep the exact percentiles' per-value counts small however large
-    the feed.  The profile shows how long a streaming aggregate must keep
-    state open for late records.
-    """
-    day = publication_day(DATE)
-    hours = hours_after_day_start(INGESTED_AT, day)
-    df = read_articles(spark, data_dir).select(month_floor(day).alias("month"), hours.alias("delay"))
-    return df.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_articles"),
-        F.count("delay").alias("n_dated"),
-        F.median("delay").alias("median_delay_hours"),
-        F.percentile("delay", 0.95).alias("p95_delay_hours"),
-        F.max("delay").alias("max_delay_hours"),
-        F.count(F.when(F.col("delay") > LATE_AFTER_HOURS, 1)).alias("n_late"),
-    ).withColumn("late_share", F.try_divide(F.col("n_late"), F.col("n_dated")))
-
-
-def late_record_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much records delivered late move each heatmap cell.
-
-    Cells are those of ``category_month_sentiment`` (category and month by
-    rule P, nulls their own values).  A record is on time when it arrived at
-    most ``LATE_AFTER_HOURS`` whole hours after the start (UTC) of its
-    publication day; records without a day are never on time.  Per cell:
-    n_articles and avg_sentiment over all records, n_on_time and
-    avg_on_time over the on-time ones (scores skipping null and NaN), and
-    shift = avg_sentiment - avg_on_time, the change the late records made.
-    """
-    day = date_by_prefix(DATE)
-    on_time = F.coalesce(hours_after_day_start(INGESTED_AT, day) <= LATE_AFTER_HOURS, F.lit(False))
-    s = clean_score(SCORE)
-    df = read_articles(spark, data_dir).select(
-        CATEGORY, month_floor(day).alias("month"), s.alias("score"), on_time.alias("on_time")
-    )
-    return (
-        df.groupBy(CATEGORY, "month")
-        .agg(
-            F.count(F.lit(1)).alias("n_articles"),
-            F.avg("score").alias("avg_sentiment"),
-            F.count(F.when(F.col("on_time"), 1)).alias("n_on_time"),
-            F.avg(F.when(F.col("on_time"), F.col("score"))).alias("avg_on_time"),
-        )
-        .withColumn("shift", F.col("avg_sentiment") - F.col("avg_on_time"))
-    )
-
-
 def daily_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score per category and publication day (rule Y)."""
     df = read_articles(spark, data_dir).withColumn(DATE, date_by_ymd(DATE))
@@ -250,109 +160,3 @@ def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(s).alias("min_score"),
         F.max(s).alias("max_score"),
     )
-
-
-def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global exact quartiles and the 1.5 x IQR fences."""
-    return outliers.iqr_fences(read_articles(spark, data_dir))
-
-
-def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global fences from approximate quartiles."""
-    return outliers.iqr_fences(read_articles(spark, data_dir), approx=True)
-
-
-def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole article rows strictly outside the global fences."""
-    articles = read_articles(spark, data_dir)
-    return outliers.score_outliers(articles, outliers.iqr_fences(articles))
-
-
-def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of article rows outside the global fences."""
-    return score_outliers(spark, data_dir).agg(F.count(F.lit(1)).alias("n_outliers"))
-
-
-def monthly_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and global outliers below and above the fences per month (rule Y)."""
-    articles = read_articles(spark, data_dir)
-    fences = outliers.iqr_fences(articles)
-    return outliers.count_outliers(trends.with_ymd_month(articles), fences, ["month"])
-
-
-def outliers_by_category_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global outliers below and above the fences per category and label."""
-    articles = read_articles(spark, data_dir)
-    fences = outliers.iqr_fences(articles)
-    low, high = outliers.outside_fences(articles, fences)
-    return (
-        articles.where(low | high)
-        .groupBy(CATEGORY, LABEL)
-        .agg(F.count(F.when(low, 1)).alias("n_low"), F.count(F.when(high, 1)).alias("n_high"))
-    )
-
-
-def monthly_stats_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly statistics over the scores inside the global fences."""
-    articles = read_articles(spark, data_dir)
-    fences = outliers.iqr_fences(articles)
-    lo = fences.select("lower_bound").scalar()
-    hi = fences.select("upper_bound").scalar()
-    s = clean_score(SCORE)
-    kept = F.when(s.between(lo, hi), s)
-    df = trends.with_ymd_month(articles).withColumn("__kept", kept)
-    return trends.score_stats(df, ["month"], score="__kept", n_scored="n_kept")
-
-
-def category_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, fences and outlier counts within each category."""
-    return outliers.grouped_iqr_fences(read_articles(spark, data_dir), [CATEGORY])
-
-
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both date rules per row, and the month they give (P first)."""
-    return read_articles(spark, data_dir).select(
-        ID,
-        DATE,
-        date_by_prefix(DATE).alias("date_prefix"),
-        date_by_ymd(DATE).alias("date_ymd"),
-    ).withColumn("month", month_floor(F.coalesce("date_prefix", "date_ymd")))
-
-
-def date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw dates each parsing rule accepts."""
-    return quality.date_parse_report(read_articles(spark, data_dir))
-
-
-def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present and missing values per column of the feed."""
-    return quality.null_profile(read_articles(spark, data_dir))
-
-
-def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivered record of each article id."""
-    df = read_articles(spark, data_dir)
-    return quality.latest_per_key(df).select(*df.columns)
-
-
-def period_slice(
-    spark: SparkSession, data_dir: str, chosen: Sequence[tuple[str, str, str]] = periods.DEFAULT_PERIODS
-) -> DataFrame:
-    """Articles of each period, labelled by period: January and December
-    2019 unless ``chosen`` names others as (name, first day, last day)."""
-    return periods.period_slice(read_articles(spark, data_dir).select(*ARTICLE_COLUMNS), chosen)
-
-
-def period_label_mix(
-    spark: SparkSession, data_dir: str, chosen: Sequence[tuple[str, str, str]] = periods.DEFAULT_PERIODS
-) -> DataFrame:
-    """Label mix per category in each comparison period."""
-    sliced = period_slice(spark, data_dir, chosen)
-    counts = labels.label_counts(sliced, ["period", CATEGORY, LABEL])
-    return labels.with_share(counts, ["period", CATEGORY])
-
-
-def period_shift_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change of mean score per category from January to December 2019."""
-    first, second = periods.DEFAULT_PERIODS[0][0], periods.DEFAULT_PERIODS[1][0]
-    return periods.period_shift(period_slice(spark, data_dir), first, second)
