@@ -79,3 +79,15 @@ def test_hours_after_day_start(spark):
     df = spark.createDataFrame([r[:2] for r in rows], "ts timestamp, day date")
     got = [r.h for r in df.select(hours_after_day_start("ts", "day").alias("h")).collect()]
     assert got == [r[2] for r in rows]
+
+
+def test_stop_words_by_lexicon(spark, test_data_dir):
+    from tonetide.sources.articles import read_stop_words
+
+    data_dir = f"{test_data_dir}/sf0.001"
+    table = spark.read.parquet(f"{data_dir}/stop_words.parquet")
+    everything = {r.word for r in read_stop_words(spark, data_dir).collect()}
+    assert everything == {r.word for r in table.select("word").distinct().collect()}
+    core = {r.word for r in read_stop_words(spark, data_dir, ["core"]).collect()}
+    assert core == {r.word for r in table.where("lexicon = 'core'").collect()}
+    assert core < everything

@@ -70,11 +70,10 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df if splits >= cores else df.repartition(min(cores, splits * SPLIT_FAN_OUT))
 
 
-def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop-word lookup: one row per distinct word over all lexicons."""
-    return (
-        spark.read.parquet(stop_words_path(data_dir))
-        .select(F.col("word"))
-        .where(F.col("word").isNotNull())
-        .distinct()
-    )
+def read_stop_words(spark: SparkSession, data_dir: str, lexicons: Iterable[str] | None = None) -> DataFrame:
+    """The stop-word lookup: one row per distinct word over all lexicons, or
+    over the named ``lexicons`` only (the filter reaches the Parquet scan)."""
+    stop = spark.read.parquet(stop_words_path(data_dir))
+    if lexicons is not None:
+        stop = stop.where(F.col("lexicon").isin(list(lexicons)))
+    return stop.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
