@@ -167,3 +167,19 @@ def test_source_month_sentiment_shares(spark, golden):
     jan = next(r for r in got if r["month"] == D(2019, 1, 1))
     assert (jan["n_articles"], jan["n_scored"]) == (4, 3)
     assert jan["avg_sentiment"] == pytest.approx(1.0)
+
+
+def test_label_score_agreement(spark, golden):
+    from tonetide.plans import quality
+
+    got = {(r.category_level_1, r.bing_sentiment, r.score_sign): (r.n, r.label_share)
+           for r in quality.label_score_agreement(spark, golden).collect()}
+    assert got == {
+        ("economy", "positive", "positive"): (2, 1.0),
+        ("economy", "negative", "negative"): (1, 1.0),
+        ("economy", "neutral", "zero"): (1, 1.0),
+        ("sport", "positive", "positive"): (2, 1.0),
+        ("sport", "neutral", "missing"): (1, 1.0),
+        ("sport", "negative", "negative"): (1, 1.0),
+        ("weather", "neutral", "missing"): (1, 1.0),
+    }
