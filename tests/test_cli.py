@@ -74,3 +74,10 @@ def test_job_writes_headed_csv(spark, test_data_dir, tmp_path):
     back = spark.read.options(header="true", nullValue="NA", inferSchema="true").csv(out)
     assert back.columns == ["month", "mean", "median", "sd"]
     assert back.count() == trends.monthly_stats(spark, data_dir).count()
+
+
+def test_long_list_describes_every_job(capsys):
+    assert cli.main(["list", "--long"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(cli.BATCH_JOBS)
+    assert all(": " in line and len(line.split(": ", 1)[1]) > 10 for line in lines)

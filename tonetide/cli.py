@@ -95,7 +95,8 @@ def _accepts_periods(job: Callable[..., DataFrame]) -> bool:
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m tonetide", description="Sentiment-trend jobs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list the batch jobs")
+    listing = sub.add_parser("list", help="list the batch jobs")
+    listing.add_argument("--long", action="store_true", help="add each job's one-line description")
     job = sub.add_parser("job", help="run one batch job and write its table as Parquet")
     job.add_argument("name", choices=sorted(BATCH_JOBS), metavar="NAME", help="a job shown by list")
     job.add_argument("--data", required=True, help="folder holding news_articles.parquet and stop_words.parquet")
@@ -136,7 +137,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(BATCH_JOBS)))
+        for name in sorted(BATCH_JOBS):
+            summary = (BATCH_JOBS[name].__doc__ or "").strip().split("\n\n")[0].replace("\n", " ")
+            print(f"{name}: {' '.join(summary.split())}" if args.long else name)
         return 0
     spark = spark or SparkSession.builder.appName(f"tonetide {args.command}").getOrCreate()
     if args.command == "job":
