@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     listing = sub.add_parser("list", help="list the batch jobs")
     listing.add_argument("--long", action="store_true", help="add each job's one-line description")
-    job = sub.add_parser("job", help="run one batch job and write its table as Parquet")
+    job = sub.add_parser("job", help="run one batch job and write its table (Parquet or CSV)")
     job.add_argument("name", choices=sorted(BATCH_JOBS), metavar="NAME", help="a job shown by list")
     job.add_argument("--data", required=True, help="folder holding news_articles.parquet and stop_words.parquet")
     job.add_argument("--out", required=True, help="output folder, replaced")
@@ -138,8 +138,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name in sorted(BATCH_JOBS):
-            summary = (BATCH_JOBS[name].__doc__ or "").strip().split("\n\n")[0].replace("\n", " ")
-            print(f"{name}: {' '.join(summary.split())}" if args.long else name)
+            summary = " ".join((BATCH_JOBS[name].__doc__ or "").strip().split("\n\n")[0].split())
+            print(f"{name}: {summary}" if args.long else name)
         return 0
     spark = spark or SparkSession.builder.appName(f"tonetide {args.command}").getOrCreate()
     if args.command == "job":
