@@ -217,3 +217,12 @@ def test_small_scan_is_spread_and_large_scan_left_alone(spark, test_data_dir, tm
     small.repartition(cores * 2).write.parquet(str(tmp_path / "many"))
     many = spark.read.parquet(str(tmp_path / "many"))
     assert spread_small_scan(many) is many
+
+
+def test_fill_positions_span_the_scale(spark, sf):
+    rows = trends.category_month_scaled(spark, sf).where("avg_sentiment IS NOT NULL").collect()
+    assert rows and all(0.0 <= r.fill_position <= 1.0 for r in rows)
+    extreme = max(rows, key=lambda r: abs(r.avg_sentiment))
+    assert extreme.fill_position in (0.0, 1.0)
+    for r in rows:
+        assert (r.fill_position > 0.5) == (r.avg_sentiment > 0) or r.avg_sentiment == 0
