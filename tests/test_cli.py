@@ -81,3 +81,13 @@ def test_long_list_describes_every_job(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(cli.BATCH_JOBS)
     assert all(": " in line and len(line.split(": ", 1)[1]) > 10 for line in lines)
+
+
+def test_period_argument_is_checked(capsys):
+    import pytest
+
+    assert cli._period("q1:2020-01-01:2020-03-31") == ("q1", "2020-01-01", "2020-03-31")
+    for bad in ["q1:2020-03-31:2020-01-01", "q1:2020-01-01", "q1:2020-13-01:2020-12-31"]:
+        with pytest.raises(SystemExit):
+            cli.main(["job", "period_slice", "--data", "d", "--out", "o", "--period", bad])
+    capsys.readouterr()

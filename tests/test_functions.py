@@ -91,3 +91,12 @@ def test_stop_words_by_lexicon(spark, test_data_dir):
     core = {r.word for r in read_stop_words(spark, data_dir, ["core"]).collect()}
     assert core == {r.word for r in table.where("lexicon = 'core'").collect()}
     assert core < everything
+
+
+def test_period_months_cover_every_touched_month():
+    from tonetide.operators.periods import DEFAULT_PERIODS, period_months
+
+    assert period_months() == [D(2019, 1, 1), D(2019, 12, 1)] and len(DEFAULT_PERIODS) == 2
+    across = period_months([("winter", "2019-11-15", "2020-02-03"), ("again", "2019-12-01", "2019-12-31")])
+    assert across == [D(2019, 11, 1), D(2019, 12, 1), D(2020, 1, 1), D(2020, 2, 1)]
+    assert period_months([("one_day", "2020-02-29", "2020-02-29")]) == [D(2020, 2, 1)]
