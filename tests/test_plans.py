@@ -226,3 +226,11 @@ def test_fill_positions_span_the_scale(spark, sf):
     assert extreme.fill_position in (0.0, 1.0)
     for r in rows:
         assert (r.fill_position > 0.5) == (r.avg_sentiment > 0) or r.avg_sentiment == 0
+
+
+def test_stream_is_never_spread(spark, test_data_dir):
+    from tonetide.sources.articles import spread_small_scan
+    from tonetide.streaming.running import article_stream
+
+    stream = article_stream(spark, f"{test_data_dir}/sf0.001", file_glob="news_articles.parquet")
+    assert stream.isStreaming and spread_small_scan(stream) is stream
