@@ -16,72 +16,62 @@ from tonetide.llm.batches import map_texts
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose ids a Python worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _NONE = 1 << 60
 
 
-class MergeTree:
-    """Pair ranks over the byte positions of one piece.
+def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one piece: merge the leftmost pair of the lowest rank until
+    no pair has a rank.
 
-    A segment tree holds the smallest (rank, position) of every range, so its
-    root is the leftmost pair of the lowest rank.  A merge changes the pairs of
-    its live neighbours; each change walks from a leaf to the root.
+    A segment tree over the byte positions holds the smallest (rank, position)
+    of every range, so its root is the next pair to merge.  A merge changes the
+    pairs of its live neighbours; each change walks from a leaf towards the
+    root until a range keeps its smallest pair.
     """
-
-    def __init__(self, piece: bytes, ranks: dict[bytes, int]):
-        n = len(piece)
-        self.size = 1 << max(0, (n - 1).bit_length())
-        self.ranks = ranks
-        self.parts = [piece[i : i + 1] for i in range(n)]
-        self.next = list(range(1, n + 1))
-        self.previous = list(range(-1, n - 1))
-        tree = [_NONE] * (2 * self.size)
-        for i in range(n - 1):
-            rank = ranks.get(piece[i : i + 2])
+    n = len(piece)
+    size = 1 << max(0, (n - 1).bit_length())
+    rank_of = ranks.get
+    parts = [piece[i : i + 1] for i in range(n)]
+    following, previous = list(range(1, n + 1)), list(range(-1, n - 1))
+    tree = [_NONE] * (2 * size)
+    for i in range(n - 1):
+        rank = rank_of(piece[i : i + 2])
+        if rank is not None:
+            tree[size + i] = rank << 32 | i
+    for i in range(size - 1, 0, -1):
+        a, b = tree[2 * i], tree[2 * i + 1]
+        tree[i] = a if a < b else b
+    while (best := tree[1]) != _NONE:
+        i = best & 0xFFFFFFFF
+        j = following[i]
+        part = parts[i] = parts[i] + parts[j]
+        after = following[i] = following[j]
+        tree[size + j] = tree[size + i] = _NONE
+        changed = [size + i, size + j]
+        if after < n:
+            previous[after] = i
+            rank = rank_of(part + parts[after])
             if rank is not None:
-                tree[self.size + i] = rank << 32 | i
-        for i in range(self.size - 1, 0, -1):
-            a, b = tree[2 * i], tree[2 * i + 1]
-            tree[i] = a if a < b else b
-        self.tree = tree
-
-    def set_pair(self, i: int) -> None:
-        """Look up the pair that begins at position i and update its ranges."""
-        j = self.next[i]
-        rank = self.ranks.get(self.parts[i] + self.parts[j]) if j < len(self.parts) else None
-        self.update(i, _NONE if rank is None else rank << 32 | i)
-
-    def update(self, i: int, value: int) -> None:
-        tree = self.tree
-        i += self.size
-        tree[i] = value
-        while i > 1:
-            other = tree[i ^ 1]
-            if other < value:
-                value = other
-            i >>= 1
-            if tree[i] == value:
-                return
-            tree[i] = value
-
-    def encode(self) -> list[int]:
-        parts, following = self.parts, self.next
-        while (best := self.tree[1]) != _NONE:
-            i = best & 0xFFFFFFFF
-            j = following[i]
-            parts[i] += parts[j]
-            after = following[i] = following[j]
-            if after < len(parts):
-                self.previous[after] = i
-            self.update(j, _NONE)
-            self.set_pair(i)
-            if self.previous[i] >= 0:
-                self.set_pair(self.previous[i])
-        out, i = [], 0
-        while i < len(parts):
-            out.append(self.ranks[parts[i]])
-            i = following[i]
-        return out
+                tree[size + i] = rank << 32 | i
+        before = previous[i]
+        if before >= 0:
+            rank = rank_of(parts[before] + part)
+            tree[size + before] = _NONE if rank is None else rank << 32 | before
+            changed.append(size + before)
+        for node in changed:
+            while node > 1:
+                a, b = tree[node], tree[node ^ 1]
+                node >>= 1
+                least = a if a < b else b
+                if tree[node] == least:
+                    break
+                tree[node] = least
+    out, i = [], 0
+    while i < n:
+        out.append(ranks[parts[i]])
+        i = following[i]
+    return out
 
 
 class ByteTokenizer:
@@ -101,7 +91,7 @@ class ByteTokenizer:
     def encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        ids = [whole] if whole is not None else MergeTree(data, self.ranks).encode()
+        ids = [whole] if whole is not None else merge_piece(data, self.ranks)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _remember(self, text: str, ids: bytes) -> bytes:

@@ -17,8 +17,10 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, *range(9, 14)]] = True
+#: Separates letters and digits from everything else in ASCII.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,12 +50,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a batch of texts: ``starts`` and ``ends`` in ``data``,
     ``hashes``, and ``bounds`` so that text i has the words
-    ``bounds[i]:bounds[i + 1]``."""
+    ``bounds[i]:bounds[i + 1]``.  ``between`` marks the bytes that separate
+    words, ``lower`` turns A-Z into lower case."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE):
         self.data, self.offsets = text_bytes(texts)
         n = len(self.data)
-        inside = ~_SPACE[self.data]
+        inside = ~between[self.data]
         edge = np.zeros(n + 1, dtype=bool)
         edge[0 : n and 1] = True
         edge[self.offsets] = True
