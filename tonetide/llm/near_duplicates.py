@@ -124,8 +124,9 @@ def near_duplicates(
     that are compared with each other.
 
     A text that is null, empty or without words is linked with nothing.  A
-    text shorter than a shingle is one shingle.  Ids must be unique and not
-    null.  Extra columns are ignored.
+    text shorter than a shingle is one shingle.  Rows that share an id are one
+    document with the links of all of them.  A row without an id is kept unless
+    its shingles are all those of a row with one.  Extra columns are ignored.
     """
     sk = sketches(docs, id_col, text_col, shingle, k).checkpoint()
     classes = sk.where("n > 0").groupBy("set_key").agg(F.min("id").alias("rep"))
@@ -171,7 +172,7 @@ def near_duplicates(
             F.col("id").alias(id_col),
             F.col("n").cast("long").alias("n_shingles"),
             "component_id",
-            (F.col("id") == F.col("component_id")).alias("kept"),
+            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
         )
     )
 

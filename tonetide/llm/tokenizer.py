@@ -143,16 +143,19 @@ def tokenizer(rank_file: str, split: str = SPLIT) -> ByteTokenizer:
     return ByteTokenizer(rank_file, split)
 
 
-def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column and ``token_ids`` (packed 32-bit integers) per document.
-    A null or empty text has no ids; other columns are dropped."""
+def encode_column(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens`` and ``token_ids`` (packed 32-bit integers) in
+    place of the text.  A null or empty text has no ids."""
+    others = [c for c in docs.columns if c not in (text_col, "n_tokens", "token_ids")]
+    schema = docs.select(*[f"`{c}`" for c in others]).schema.add("n_tokens", "long").add("token_ids", "binary")
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         own = tokenizer(rank_file)
-        return {id_col: batch.column(0), "token_ids": [own.encode(t) for t in batch.column(1).to_pylist()]}
+        ids = [own.encode(t) for t in batch.column(len(others)).to_pylist()]
+        cols = {name: batch.column(i) for i, name in enumerate(others)}
+        return cols | {"n_tokens": [len(i) // 4 for i in ids], "token_ids": ids}
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs.select(id_col, text_col), run, f"`{id_col}` {kind}, token_ids binary")
+    return map_texts(docs.select(*[f"`{c}`" for c in others], f"`{text_col}`"), run, schema)
 
 
 def decode(encoded: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:

@@ -76,7 +76,8 @@ def near_duplicate_vectors(
 
     A vector that is null, zero, or holds null or non-finite components is
     linked with nothing, and so are vectors of different lengths with one
-    another.  Ids must be unique.  Other columns are dropped.
+    another.  Rows that share an id are one node of the links, and a row without
+    an id links with equal vectors only.  Other columns are dropped.
     """
     v = F.col("v")
     sound = (
@@ -93,7 +94,8 @@ def near_duplicate_vectors(
     own = F.pmod(F.xxhash64("rep"), F.lit(tiles)).cast("int")
     met = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     dealt = (
-        classes.withColumn("own", own)
+        classes.where("rep is not null")
+        .withColumn("own", own)
         .withColumn("other", met)
         .select("rep", "copies", "v", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     )
@@ -133,7 +135,7 @@ def near_duplicate_vectors(
         F.col("id").alias(id_col),
         F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+        F.col("id").eqNullSafe(component).alias("kept"),
     )
 
 

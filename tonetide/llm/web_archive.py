@@ -87,7 +87,8 @@ def write_archives(
 
     Of pages with equal payloads the one with the smallest id is stored in full,
     the others as revisits that name it.  A null page has an empty payload; a
-    null URL is left out.  Ids must not be null.
+    null URL is left out.  A page without an id is always
+    stored in full.
 
     Spark writes the files itself, so any store that it can write to will do
     and a lost task is simply repeated.  Its text writer ends every row with a

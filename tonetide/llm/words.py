@@ -47,6 +47,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(data), dtype=np.uint8), ends
 
 
+class ByteHashes:
+    """Hashes of any stretch of ``data`` from one pass over its bytes."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        self.up, self.down = _powers(max(16, len(data).bit_length()))
+        table = _BYTES[_LOWER] if lower else _BYTES
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(table[data] * self.up[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 class Words:
     """The words of a batch of texts: ``starts`` and ``ends`` in ``data``,
     ``hashes``, and ``bounds`` so that text i has the words
@@ -67,11 +80,7 @@ class Words:
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
-        up, down = _powers(max(16, int(n).bit_length()))
-        table = _BYTES[_LOWER] if lower else _BYTES
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(table[self.data] * up[:n], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        self.hashes = ByteHashes(self.data, lower).of(self.starts, self.ends)
 
     def runs(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on (wrapping past the
