@@ -56,13 +56,13 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + query
 
 
-def _record(page: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+def _record(page: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{_ID}{page}>",
+        f"WARC-Record-ID: <{_ID}{page or ''}>",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -153,7 +153,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _id(header: str | None) -> str | None:
-    return header and header[len(_ID) + 1 : -1]
+    return (header and header[len(_ID) + 1 : -1]) or None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
