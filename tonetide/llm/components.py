@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _digest(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
     return tuple(row)
+
+
+def join_groups(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of i and j; ``root`` holds the smallest position."""
+    while True:
+        low = np.minimum(root[i], root[j])
+        before = root.copy()
+        np.minimum.at(root, root[i], low)
+        np.minimum.at(root, root[j], low)
+        while (root[root] != root).any():
+            root[:] = root[root]
+        if (before == root).all():
+            return

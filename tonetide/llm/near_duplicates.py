@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.llm.batches import map_texts
-from tonetide.llm.components import connected_components
+from tonetide.llm.components import connected_components, join_groups
 from tonetide.llm.words import Words, mix
+from tonetide.operators.joins import broadcast_if_small
 
 #: Retained hash values per document.
-SKETCH = 24
+SKETCH = 32
 #: Values that two similar documents' sketches share at least.  For documents
-#: at the threshold 0.8 the count is binomial with mean 19 of 24; fewer than 8
-#: has a probability of about 1e-7.
-SHARED = 8
+#: at the threshold 0.8 the count is binomial with mean 26 of 32; fewer than 14
+#: has a probability of about 1e-6.
+SHARED = 14
+#: Lists up to this length give pairs; longer ones are compared within a task.
+SHORT_LIST = 16
+#: Documents in such a task, about.
+TILE = 1000
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int, k: int = SKETCH) -> DataFrame:
@@ -60,15 +66,16 @@ def _estimate(k: int) -> Column:
 
 
 def _rare_values(reps: DataFrame, percent: int, k: int) -> DataFrame:
-    """Inverted lists: ``value``, ``id`` and ``hub``, the smallest id of the
-    list, for values that several documents retain.
+    """Inverted lists: ``value`` and ``id``.
 
-    Two sketches with at least t values in common also meet in the size - t + 1
-    rarest of each, so the commonest values, such as those of a passage that
-    many documents quote, need no list for them.
+    Similar documents share at least t retained values.  So a document that has
+    fewer than t in common with all others together needs no list, which holds
+    for most that merely quote a common passage.  And two sketches with t values
+    in common also meet in the size - t + 1 rarest of each, so the commonest
+    values need no list either.
     """
     values = reps.select("id", "n", F.explode("sketch").alias("value"))
-    lists = values.groupBy("value").agg(F.count("*").alias("c"), F.min("id").alias("hub")).where("c > 1")
+    lists = values.groupBy("value").agg(F.count("*").alias("c")).where("c > 1")
     n = F.col("n")
     whole = F.ceil(n * percent / 100) - F.greatest(F.lit(0), F.ceil(n * 100 / percent) - k)
     needed = F.when(n <= k, F.greatest(F.lit(1), whole)).otherwise(SHARED)
@@ -77,19 +84,15 @@ def _rare_values(reps: DataFrame, percent: int, k: int) -> DataFrame:
     return (
         values.join(lists, "value")
         .groupBy("id", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("c", "value", "hub"))).alias("shared"))
+        .agg(F.array_sort(F.collect_list(F.struct("c", "value"))).alias("shared"))
+        .where(F.size("shared") >= needed)
         .select("id", F.explode(F.slice("shared", F.lit(1), rare)).alias("x"))
-        .select("id", "x.value", "x.hub")
+        .select("id", "x.value")
     )
 
 
-def _verified(
-    pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int
-) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough.
-    Only texts that occur in a pair are shingled again."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).distinct()
-    sets = shingle_sets(docs.select(id_col, text_col).join(ids, id_col, "left_semi"), id_col, text_col, shingle)
+def _links_of_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough."""
     common = F.size(F.array_intersect("set_a", "set_b"))
     total = F.size("set_a") + F.size("set_b") - common
     return (
@@ -100,6 +103,57 @@ def _verified(
     )
 
 
+def _common_counts(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
+    """Number of shingles that each two of ``sets`` have in common."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, col, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.cumsum(times > 1) - 1
+    row, col = row[times[col] > 1], place[col[times[col] > 1]]
+    order = np.argsort(col, kind="stable")
+    row, col = row[order], col[order]
+    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for at in range(0, int(place[-1]) + 1, columns):
+        a, b = np.searchsorted(col, [at, at + columns])
+        has = np.zeros((len(sets), columns), dtype=np.float32)
+        has[row[a:b], col[a:b] - at] = 1
+        out += has @ has.T
+    return out
+
+
+def _links_of_groups(members: DataFrame, sets: DataFrame, kind: str, percent: int) -> DataFrame:
+    """Links within groups of documents (``hub``, ``id``, ``n``), whole sets
+    compared in tasks that return a link to the smallest id for each document.
+
+    Similar sets differ in size by no more than the threshold allows, so a task
+    has the documents of two neighbouring size classes, and only a tile of them
+    against another where they are many.
+    """
+    level = F.floor(F.log("n") / float(np.log(100 / percent)) + 1e-9).cast("int")
+    placed = members.withColumn("level", F.explode(F.array(level, level + 1)))
+    group = ["hub", "level"]
+    many = placed.groupBy(*group).count().where(F.col("count") > TILE)
+    tiles = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1)).cast("int")
+    dealt = (
+        placed.join(broadcast_if_small(many), group, "left")
+        .withColumn("own", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .select("id", *group, F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    )
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("id", ignore_index=True)
+        ids, root = pdf["id"].to_numpy(), np.arange(len(pdf))
+        if len(pdf) > 1:
+            common = _common_counts(list(pdf["shingles"]))
+            size = pdf["shingles"].map(len).to_numpy()
+            i, j = np.nonzero(np.triu(100 * common >= percent * (size[:, None] + size - common), 1))
+            join_groups(root, i, j)
+        moved = root != np.arange(len(pdf))
+        return pd.DataFrame({"a": ids[moved], "b": ids[root][moved]})
+
+    return dealt.join(sets, "id").groupBy(*group, "x", "y").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -118,10 +172,9 @@ def near_duplicates(
 
     Documents with equal shingle sets are folded first, so copies never form
     pairs.  Each document keeps the ``k`` smallest hashes of its set; inverted
-    lists of these give candidates, the sketch of the union estimates their
-    similarity, and the whole sets decide.  A list first compares its members
-    with one hub; only members that are still in different components after
-    that are compared with each other.
+    lists of these give candidates.  Short lists give pairs, which the sketch of
+    the union filters by its estimate; the members of long lists meet within
+    tasks that return no pairs.  In both cases the whole sets decide.
 
     A text that is null, empty or without words is linked with nothing.  A
     text shorter than a shingle is one shingle.  Rows that share an id are one
@@ -133,38 +186,32 @@ def near_duplicates(
     members = sk.select("id", "n", "set_key").join(classes, "set_key", "left")
     reps = sk.join(classes, F.col("id") == F.col("rep"), "left_semi").select("id", "n", "sketch")
     lists = _rare_values(reps, percent, k).checkpoint()
+    length = lists.groupBy("value").agg(F.count("*").alias("c"), F.min("id").alias("hub")).where("c > 1")
 
     # The estimate of a pair at the threshold has a deviation of sqrt(.16 / k).
     least = percent / 100 - 5 * (0.16 / k) ** 0.5
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-
-    def side(name: str) -> DataFrame:
-        return reps.select(*[F.col(c).alias(f"{c}_{name}" if c != "id" else name) for c in reps.columns])
-
-    stars = lists.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    likely = stars.join(side("a"), "a").join(side("b"), "b").where(sized & (_estimate(k) >= least))
-    first = _verified(likely.select("a", "b").checkpoint(), docs, id_col, text_col, shingle, percent).checkpoint()
-    joined = connected_components(first)
-
-    placed = lists.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        "value", "id", F.coalesce("component", "id").alias("component")
-    )
-    open_lists = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    rest = placed.join(open_lists.select("value"), "value", "left_semi").join(reps, "id")
-    left, right = (
-        rest.select("value", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "sketch")])
-        for s in "ab"
-    )
-    likely = (
-        left.join(right, "value")
-        .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")))
-        .where(sized & (_estimate(k) >= least))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    short = lists.join(length.where(F.col("c") <= SHORT_LIST).select("value"), "value")
+    pairs = (
+        short.select("value", F.col("id").alias("a"))
+        .join(short.select("value", F.col("id").alias("b")), "value")
+        .where("a < b")
+        .select("a", "b")
         .distinct()
-        .checkpoint()
     )
-    second = _verified(likely, docs, id_col, text_col, shingle, percent)
-    component = connected_components(joined.unionAll(second))
+    for side in "ab":
+        pairs = pairs.join(reps.select(*[F.col(c).alias(f"{c}_{side}") for c in reps.columns]), F.col(side) == F.col(f"id_{side}"))
+    pairs = pairs.where(sized & (_estimate(k) >= least)).select("a", "b").checkpoint()
+    long = length.where(F.col("c") > SHORT_LIST).select("value", "hub")
+    grouped = lists.join(long, "value").select("hub", "id").distinct().join(reps.select("id", "n"), "id").checkpoint()
+
+    # Only the texts that are compared are shingled again.
+    ids = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).unionAll(grouped.select("id")).distinct()
+    texts = docs.select(id_col, text_col).join(broadcast_if_small(ids), id_col, "left_semi")
+    sets = shingle_sets(texts, id_col, text_col, shingle).checkpoint()
+    kind = docs.schema[id_col].dataType.simpleString()
+    links = _links_of_pairs(pairs, sets, percent).unionAll(_links_of_groups(grouped, sets, kind, percent))
+    component = connected_components(links)
     return (
         members.join(component.withColumnRenamed("node", "rep"), "rep", "left")
         .withColumn("component_id", F.coalesce("component", "rep", "id"))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonetide.llm.components import connected_components
+from tonetide.llm.components import connected_components, join_groups
 
 #: Vectors in a tile, about.
 TILE = 4096
@@ -46,19 +46,6 @@ def similar_pairs(a: np.ndarray, b: np.ndarray, least: float, rows: int = 256) -
             yield x[linked], y[linked]
 
 
-def _smallest(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Join the groups of i and j; ``root`` holds the smallest position."""
-    while True:
-        low = np.minimum(root[i], root[j])
-        before = root.copy()
-        np.minimum.at(root, root[i], low)
-        np.minimum.at(root, root[j], low)
-        while (root[root] != root).any():
-            root[:] = root[root]
-        if (before == root).all():
-            return
-
-
 def near_duplicate_vectors(
     vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding", tile: int = TILE
 ) -> DataFrame:
@@ -119,7 +106,7 @@ def near_duplicate_vectors(
                 if x != y:
                     links += np.bincount(j, copies[i], len(pdf)).astype(np.int64)
                 if len(i):
-                    _smallest(root, i, j)
+                    join_groups(root, i, j)
         found = links > 0
         rep = pdf["rep"].to_numpy()
         return pd.DataFrame({"rep": rep[found], "links": links[found], "root": rep[root][found]})
