@@ -20,16 +20,19 @@ from tonetide.operators.joins import broadcast_if_small
 
 #: Bytes of an anchor's gram.
 GRAM = 40
+#: Starts in a block of a run whose content isn't clear as a whole.
+BLOCK = 8
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> dict[str, np.ndarray]:
     """Runs of neighbouring starts that share an anchor: ``doc`` (position of
-    the text), ``start`` within it, ``n`` starts, ``anchor`` and ``content``
-    (hashes of the gram and of all bytes that the run's strings cover)."""
+    the text), ``start`` within it, ``n`` starts, ``lead`` (from the first start
+    to the anchor), ``core`` and ``content`` (hashes of the gram and of all bytes
+    that the run's strings cover)."""
     n = len(data)
     none = np.zeros(0, dtype=np.int64)
     if n < length:
-        return dict.fromkeys(("doc", "start", "n"), none) | dict.fromkeys(("anchor", "content"), none.view(np.uint64))
+        return dict.fromkeys(("doc", "start", "n", "lead"), none) | dict.fromkeys(("core", "content"), none.view(np.uint64))
     hashes = ByteHashes(data)
     at = np.arange(n - gram + 1)
     grams = hashes.of(at, at + gram)
@@ -57,56 +60,66 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
         "doc": doc,
         "start": starts - offsets[doc],
         "n": stops - starts,
-        "anchor": grams[where[starts]],
+        "lead": where[starts] - starts,
+        "core": grams[where[starts]],
         "content": hashes.of(starts, stops - 1 + length),
     }
 
 
-def _runs(docs: DataFrame, kind: str, length: int, columns: str) -> DataFrame:
-    """``anchored_runs`` of all texts, without those columns that aren't asked for."""
+_RUN = "core bigint, content bigint, id id, start bigint, n int, lead int"
+
+
+def _table(ids: pa.Array, found: dict[str, np.ndarray]) -> dict[str, list]:
+    """Arrow columns of runs; ``ids`` has the id of each text."""
+    cols = {c: pa.array(found[c].view(np.int64)) for c in ("core", "content", "start")}
+    cols |= {c: pa.array(found[c].astype(np.int32)) for c in ("n", "lead")}
+    return cols | {"id": ids.take(pa.array(found["doc"]))}
+
+
+def _runs(docs: DataFrame, kind: str, length: int, columns: str = _RUN) -> DataFrame:
+    """``anchored_runs`` of all texts, or only some of the columns."""
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
-        found = anchored_runs(*text_bytes(batch.column(1)), length, GRAM)
-        cols = {c: pa.array(found[c].view(np.int64)) for c in ("anchor", "content", "start")}
-        return cols | {"n": pa.array(found["n"].astype(np.int32)), "id": batch.column(0).take(pa.array(found["doc"]))}
+        return _table(batch.column(0), anchored_runs(*text_bytes(batch.column(1)), length, GRAM))
 
     return map_texts(docs, run, columns.replace("id id", f"id {kind}"))
 
 
+def _settled(runs: DataFrame) -> DataFrame:
+    """Runs with equal content repeat as a whole, all but the earliest; these
+    come back with ``again`` true.  An earliest run comes back with ``again``
+    false if others share its core but not all of its content."""
+    place = F.struct("id", "start")
+    earliest = runs.groupBy("core", "content").agg(F.min(place).alias("first"), F.count("*").alias("c")).checkpoint()
+    several = earliest.groupBy("core").agg(F.count("*").alias("contents")).where("contents > 1")
+    known = earliest.join(several, "core", "left").where("c > 1 or contents > 1")
+    return (
+        runs.join(known, ["core", "content"])
+        .withColumn("again", place > F.col("first"))
+        .where("again or contents > 1")
+        .select("id", "start", "n", "lead", "again")
+        .checkpoint()
+    )
+
+
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """``id``, ``start`` and ``n``: runs of n starts whose string of ``length``
     bytes also starts earlier.  ``docs`` has the id and the text.
 
-    Runs with an anchor of their own can't repeat and go first.  Runs with equal
-    content repeat as a whole, all but the earliest.  What is left are earliest
-    runs that share an anchor but not all content, at the edges of repeated
-    passages; only their starts are looked at one by one.
+    Runs with an anchor of their own can't repeat and go first.  What isn't
+    settled by comparing whole runs lies at the edges of repeated passages.  It is
+    divided into blocks, whose strings share a longer core, and in the end into
+    single starts.
     """
     kind = docs.schema[docs.columns[0]].dataType.simpleString()
-    shared = _runs(docs, kind, length, "anchor bigint").groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = (
-        _runs(docs, kind, length, "anchor bigint, content bigint, id id, start bigint, n int")
-        .join(shared.hint("shuffle_hash"), "anchor")
-        .checkpoint()
-    )
-    place = F.struct("id", "start")
-    earliest = runs.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("c"))
-    again = (
-        runs.join(earliest.where("c > 1"), ["anchor", "content"]).where(place > F.col("first")).select("id", "start", "n")
-    )
-    several = earliest.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = (
-        runs.join(several, "anchor", "left_semi")
-        .join(earliest.select("anchor", "content", "first"), ["anchor", "content"])
-        .where(place == F.col("first"))
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-    )
-    single = _single_starts(docs, edges, kind, length).checkpoint()
-    place = F.struct("id", "start")
-    earliest = single.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("c")).where("c > 1")
-    more = single.join(earliest, ["anchor", "content"]).where(place > F.col("first"))
-    return again.unionAll(more.select("id", "start", F.lit(1).alias("n")))
+    shared = _runs(docs, kind, length, "core bigint").groupBy("core").count().where("count > 1").select("core")
+    runs = _runs(docs, kind, length).join(shared.hint("shuffle_hash"), "core").checkpoint()
+    found = _settled(runs)
+    out = found.where("again")
+    for block in (BLOCK, 1):
+        found = _settled(_pieces(docs, found.where("not again"), kind, length, block).checkpoint())
+        out = out.unionAll(found.where("again"))
+    return out.select("id", "start", "n")
 
 
 def _with_text(docs: DataFrame, by_id: DataFrame, how: str) -> DataFrame:
@@ -115,25 +128,39 @@ def _with_text(docs: DataFrame, by_id: DataFrame, how: str) -> DataFrame:
     return docs.join(broadcast_if_small(by_id), docs[docs.columns[0]] == by_id["id"], how)
 
 
-def _single_starts(docs: DataFrame, edges: DataFrame, kind: str, length: int) -> DataFrame:
-    rows = _with_text(docs, edges.checkpoint(), "inner").select("id", "runs", docs.columns[1])
+def _pieces(docs: DataFrame, runs: DataFrame, kind: str, length: int, block: int) -> DataFrame:
+    """Divide runs where the distance to the anchor is a multiple of ``block``,
+    so that runs with a common anchor are cut alike.  The core of a piece is what
+    all strings of a whole block have in common."""
+    by_id = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n", "lead")).alias("runs"))
+    rows = _with_text(docs, by_id.checkpoint(), "inner").select("id", "runs", docs.columns[1])
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         data, offsets = text_bytes(batch.column(2))
-        runs = batch.column(1)
-        sizes = np.diff(runs.offsets.to_numpy())
-        start, n, anchor = (runs.flatten().field(i).to_numpy() for i in range(3))
-        doc = np.repeat(np.repeat(np.arange(len(sizes)), sizes), n)
-        start = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        at = offsets[doc] + start
-        return {
-            "id": batch.column(0).take(pa.array(doc)),
-            "start": pa.array(start),
-            "anchor": pa.array(np.repeat(anchor, n)),
-            "content": pa.array(ByteHashes(data).of(at, at + length).view(np.int64)),
+        lists = batch.column(1)
+        sizes = np.diff(lists.offsets.to_numpy())
+        start, n, lead = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        high, low = lead // block, (lead - n + 1) // block
+        parts = high - low + 1
+        back = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        doc, start, n, lead, high = (np.repeat(x, parts) for x in (doc, start, n, lead, high))
+        bottom = (high - back) * block  # least distance to the anchor in the block
+        first = np.minimum(lead, bottom + block - 1)
+        last = np.maximum(lead - n + 1, bottom)
+        anchor = offsets[doc] + start + lead
+        hashes = ByteHashes(data)
+        found = {
+            "doc": doc,
+            "start": start + lead - first,
+            "n": first - last + 1,
+            "lead": first,
+            "core": hashes.of(anchor - bottom, anchor - bottom - block + 1 + length),
+            "content": hashes.of(anchor - first, anchor - last + length),
         }
+        return _table(batch.column(0), found)
 
-    return map_texts(rows, run, f"id {kind}, start bigint, anchor bigint, content bigint")
+    return map_texts(rows, run, _RUN.replace("id id", f"id {kind}"))
 
 
 def _kept(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int]:
