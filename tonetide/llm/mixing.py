@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonetide.operators.joins import broadcast_if_small
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source is repeated at most this many times.
 MOST_COPIES = 3
@@ -104,7 +106,7 @@ def plan_mix(
         F.col("source").alias("mix_source"), "source_size", "target", "whole", F.coalesce("cut", F.lit(-1)).alias("cut")
     )
     return (
-        sized.join(rates, F.col(source_col).eqNullSafe(F.col("mix_source")), "left")
+        sized.join(broadcast_if_small(rates), F.col(source_col).eqNullSafe(F.col("mix_source")), "left")
         .withColumn("copies", (F.col("whole") + F.when(draw <= F.col("cut"), 1).otherwise(0)).cast("int"))
         .drop("mix_source", "whole", "cut")
     )

@@ -34,9 +34,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     if n < length:
         return dict.fromkeys(("doc", "start", "n", "lead"), none) | dict.fromkeys(("core", "content"), none.view(np.uint64))
     hashes = ByteHashes(data)
-    at = np.arange(n - gram + 1)
-    grams = hashes.of(at, at + gram)
-    least, where, span, reach = grams, at.astype(np.int32), 1, length - gram + 1
+    least = hashes.ranks(gram)
+    where, span, reach = np.arange(len(least), dtype=np.int32), 1, length - gram + 1
 
     def joined(least, where, shift):
         later = least[shift:] < least[:-shift]
@@ -61,7 +60,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
         "start": starts - offsets[doc],
         "n": stops - starts,
         "lead": where[starts] - starts,
-        "core": grams[where[starts]],
+        "core": hashes.of(where[starts], where[starts] + gram),
         "content": hashes.of(starts, stops - 1 + length),
     }
 

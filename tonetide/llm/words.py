@@ -59,6 +59,11 @@ class ByteHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def ranks(self, size: int) -> np.ndarray:
+        """32 hashed bits for the ``size`` bytes from each position on."""
+        n = len(self.sums) - size
+        return (((self.sums[size:] - self.sums[:n]) * self.down[:n]) >> np.uint64(32)).astype(np.uint32)
+
 
 class Words:
     """The words of a batch of texts: ``starts`` and ``ends`` in ``data``,
