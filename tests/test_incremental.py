@@ -90,9 +90,9 @@ def test_daily_upsert_is_idempotent_and_incremental(spark, odd, tmp_path):
     upsert.merge_daily_batches(spark, early, store)
     upsert.merge_daily_batches(spark, src, store)
     upsert.merge_daily_batches(spark, src, store)
-    # Two runs merged something; each folder is named by its batch-day range.
+    # Two runs merged something; the third found nothing new.
     runs = sorted(r[0] for r in spark.read.parquet(f"{store}/{upsert.BATCHES}").select(upsert.RUN).distinct().collect())
-    assert runs == [f"{days[0]}_{days[len(days) // 2 - 1]}", f"{cut}_{days[-1]}"]
+    assert runs == [1, 2]
     got = {r["date"]: r for r in upsert.read_daily(spark, store).collect()}
     s = F.nanvl("afinn_score", F.lit(None).cast("double"))
     from tonetide.functions.dates import date_by_ymd

@@ -204,21 +204,6 @@ def test_long_stop_list_is_not_broadcast_and_gives_same_words(spark, sf):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-def test_small_scan_is_spread_and_large_scan_left_alone(spark, test_data_dir, tmp_path):
-    from tonetide.sources.articles import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.read.parquet(f"{test_data_dir}/sf0.001/news_articles.parquet")
-    assert small.rdd.getNumPartitions() < cores
-    spread = spread_small_scan(small)
-    assert spread.rdd.getNumPartitions() == min(cores, small.rdd.getNumPartitions() * 8)
-    assert spread.exceptAll(small).count() == 0 and small.exceptAll(spread).count() == 0
-
-    small.repartition(cores * 2).write.parquet(str(tmp_path / "many"))
-    many = spark.read.parquet(str(tmp_path / "many"))
-    assert spread_small_scan(many) is many
-
-
 def test_fill_positions_span_the_scale(spark, sf):
     rows = trends.category_month_scaled(spark, sf).where("avg_sentiment IS NOT NULL").collect()
     assert rows and all(0.0 <= r.fill_position <= 1.0 for r in rows)
@@ -226,11 +211,3 @@ def test_fill_positions_span_the_scale(spark, sf):
     assert extreme.fill_position in (0.0, 1.0)
     for r in rows:
         assert (r.fill_position > 0.5) == (r.avg_sentiment > 0) or r.avg_sentiment == 0
-
-
-def test_stream_is_never_spread(spark, test_data_dir):
-    from tonetide.sources.articles import spread_small_scan
-    from tonetide.streaming.running import article_stream
-
-    stream = article_stream(spark, f"{test_data_dir}/sf0.001", file_glob="news_articles.parquet")
-    assert stream.isStreaming and spread_small_scan(stream) is stream

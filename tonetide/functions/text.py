@@ -23,10 +23,6 @@ WORD_PATTERN = (
     r"(?:(?:(?<=\p{L})['’.](?=\p{L})|(?<=\p{N})[.,'’](?=\p{N}))[\p{L}\p{M}\p{N}_]++)*+"
 )
 
-# The same word definition for engines with RE2 syntax (no look-around, no
-# possessive quantifiers), used by the DuckDB cross-checks.
-WORD_PATTERN_RE2 = r"(?:\p{L}(?:['’.]\p{L})*|\p{N}(?:[.,'’]\p{N})*|[\p{M}_])+"
-
 
 def words(text: Column | str) -> Column:
     """Array of the lower-cased words of ``text``; null text gives null."""

@@ -103,10 +103,9 @@ def grouped_iqr_fences(
         .agg(F.count(F.lit(1)).alias("freq"))
     )
     fences = (
-        pairs.where(F.col("score").isNotNull())
-        .groupBy(*keys)
+        pairs.groupBy(*keys)
         .agg(
-            F.sum("freq").alias("n_scored"),
+            F.sum(F.when(F.col("score").isNotNull(), F.col("freq"))).alias("n_scored"),
             F.percentile("score", [0.25, 0.75], F.col("freq")).alias("q"),
         )
         .select(*keys, "n_scored", *_fences_from_quartiles(F.col("q"), multiplier))

@@ -61,24 +61,6 @@ def word_counts(words_df: DataFrame, keys: Sequence[str] = (LABEL,), word: str =
     return words_df.groupBy(*keys, word).agg(F.count(F.lit(1)).alias("n"))
 
 
-def term_matrix(
-    counts: DataFrame,
-    group: Sequence[str] = (),
-    label: str = LABEL,
-    labels: Sequence[str] = LABELS,
-    word: str = "word",
-) -> DataFrame:
-    """One row per group and word with a count column per label (0 where
-    none).  Labels outside ``labels`` and null labels are dropped."""
-    kept = counts.where(F.col(label).isin(list(labels)))
-    return kept.groupBy(*group, word).agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col(label) == lab, F.col("n"))), F.lit(0)).cast("bigint").alias(lab)
-            for lab in labels
-        ]
-    )
-
-
 def label_matrix(
     words_df: DataFrame,
     group: Sequence[str] = (),
@@ -86,10 +68,10 @@ def label_matrix(
     labels: Sequence[str] = LABELS,
     word: str = "word",
 ) -> DataFrame:
-    """:func:`term_matrix` straight from word occurrences: one aggregate
-    counts each label conditionally, so the matrix costs one shuffle of
-    partial counts keyed by group and word, not a count by label followed
-    by a second shuffle to pivot."""
+    """One row per group and word with a count column per label (0 where
+    none).  Labels outside ``labels`` and null labels are dropped.  One aggregate
+    counts each label conditionally, so the matrix costs one shuffle of partial
+    counts keyed by group and word."""
     kept = words_df.where(F.col(label).isin(list(labels)))
     return kept.groupBy(*group, word).agg(
         *[F.count(F.when(F.col(label) == lab, 1)).alias(lab) for lab in labels]
@@ -114,10 +96,14 @@ def comparison_terms(
     occurrence gives no rows.  ``rank`` numbers the kept words from 1.
     """
     group = list(group)
+    counts = [c for c in matrix.columns if c not in group and c != word] if keep_counts else []
+    # The totals read every count that is kept.  With the same columns on both
+    # sides Spark shuffles the matrix once, so the text is split only once.
     totals = matrix.groupBy(*group).agg(
         F.sum(positive).cast(_COUNT_DECIMAL).alias("__P"),
         F.sum(negative).cast(_COUNT_DECIMAL).alias("__N"),
-    ).where((F.col("__P") > 0) & (F.col("__N") > 0))
+        F.sum(sum((F.col(c) for c in counts), F.lit(0))).alias("__all"),
+    ).where((F.col("__P") > 0) & (F.col("__N") > 0) & (F.col("__all") >= 0)).drop("__all")
     if group:
         scored = join_on_keys(matrix, totals, group)
     else:
@@ -143,7 +129,6 @@ def comparison_terms(
     top = top.withColumn(
         "weight", F.lit(0.5) + F.lit(1.5) * F.try_divide(F.col("score"), best)
     )
-    counts = [c for c in matrix.columns if c not in group and c != word] if keep_counts else []
     return top.select(*group, "rank", word, *counts, "sentiment", "score", "weight")
 
 

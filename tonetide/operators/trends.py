@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonetide.functions.dates import date_by_prefix, date_by_ymd, month_floor, month_label
@@ -93,31 +93,29 @@ def month_axis(months: DataFrame, month: str = "month") -> DataFrame:
 def category_month_grid(articles: DataFrame) -> DataFrame:
     """Complete category-by-month grid with article counts and mean score.
 
-    Each category gets the full month range (read as a scalar subquery, so
-    no cross join).  The empty grid cells are unioned with the article rows
-    and one aggregation counts both: no join, one shuffle.
+    The feed is reduced to one row per category and month first.  That small
+    table gives the month range, and each category looks its months up in a map
+    of its own cells, so the feed is read once.
     """
-    dated = with_prefix_month(articles).select(CATEGORY, "month", clean_score(SCORE).alias("score"))
-    bounds = dated.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    grid = (
-        articles.select(CATEGORY)
-        .distinct()
-        .select(
-            CATEGORY,
-            F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"),
-            F.lit(None).cast("double").alias("score"),
-            F.lit(0).alias("is_article"),
-        )
+    cells = (
+        with_prefix_month(articles)
+        .groupBy(CATEGORY, "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(clean_score(SCORE)).alias("avg"))
     )
-    rows = dated.where(F.col("month").isNotNull()).withColumn("is_article", F.lit(1))
+    everything = Window.partitionBy()
+    cell = F.when(F.col("month").isNotNull(), F.struct("month", F.struct("n", "avg")))
     return (
-        rows.unionByName(grid)
-        .groupBy(CATEGORY, "month")
-        .agg(
-            F.sum("is_article").cast("bigint").alias("n_articles"),
-            F.avg("score").alias("avg_sentiment"),
+        cells.withColumn("lo", F.min("month").over(everything))
+        .withColumn("hi", F.max("month").over(everything))
+        .groupBy(CATEGORY)
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.map_from_entries(F.collect_list(cell)).alias("cells"))
+        .select(CATEGORY, "cells", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .withColumn("cell", F.try_element_at("cells", F.col("month")))
+        .select(
+            CATEGORY,
+            "month",
+            F.coalesce("cell.n", F.lit(0)).cast("bigint").alias("n_articles"),
+            F.col("cell.avg").alias("avg_sentiment"),
         )
     )
 

@@ -21,11 +21,11 @@ from tonetide.plans import words
 from tonetide.schema import CATEGORY, CONTENT, DATE, LABEL, SCORE
 from tonetide.shared import job_dir
 from tonetide.sources import store
-from tonetide.sources.articles import articles_path, read_articles, read_stop_words, spread_small_scan
+from tonetide.sources.articles import articles_path, read_articles, read_stop_words
 from tonetide.streaming import running, upsert
 
 # Bump when the layout of stored state changes, so old state is not resumed.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -50,7 +50,7 @@ def report_tables(articles: DataFrame, stop_words: DataFrame) -> dict[str, DataF
     monthly = trends.score_stats(trends.with_ymd_month(articles), ["month"]).orderBy(
         F.col("month").asc_nulls_last()
     )
-    sliced = spread_small_scan(periods.period_slice(articles.select(DATE, LABEL, CONTENT)))
+    sliced = periods.period_slice(articles.select(DATE, LABEL, CONTENT))
     return {
         "category_month": trends.category_month_sentiment(articles),
         "label_mix": labels.stacked_shares(labels.label_counts(articles, [CATEGORY, LABEL]), [CATEGORY]),
@@ -107,25 +107,40 @@ def daily_sentiment_upsert(spark: SparkSession, data_dir: str, store_dir: str |
 
 # ---------------------------------------------------------------- streams
 
+def _single_file(spark: SparkSession, data_dir: str) -> str | None:
+    """Size and modification time of the article table if it is one file, None
+    if it is a folder of part files.  Which of the two it is shows in the path of
+    the file one row comes from, so no file list is brought to the driver."""
+    path = articles_path(data_dir)
+    file = spark.read.parquet(path).select("_metadata.*").first()
+    if file is None or not file["file_path"].rstrip("/").endswith("/" + path.rsplit("/", 1)[1]):
+        return None
+    return f"{file['file_size']}:{file['file_modification_time'].timestamp()}"
+
+
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table as a stream: a folder of part files is streamed as
     it is; a table stored as one file is streamed from its folder, filtered
-    by name (a streaming source needs a folder).  Which of the two it is
-    shows in the path of the file one row comes from, so no file list is
-    brought to the driver."""
+    by name (a streaming source needs a folder)."""
     path = articles_path(data_dir)
     folder, name = path.rsplit("/", 1)
-    first = spark.read.parquet(path).select(F.col("_metadata.file_path")).first()
-    if first is not None and first[0].rstrip("/").endswith("/" + name):
+    if _single_file(spark, data_dir):
         return running.article_stream(spark, folder, file_glob=name)
     return running.article_stream(spark, path)
 
 
+def _stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """As ``state_folder``; a table that is one file gets new state when the
+    file is replaced, as nothing of the old one still counts."""
+    version = _single_file(spark, data_dir)
+    return state_folder(spark, job, f"{data_dir}:{version}" if version else data_dir)
+
+
 def stream_category_month_sentiment(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Category-by-month mean score kept current as articles stream in."""
-    folder = state_dir or state_folder(spark, "stream_category_month_sentiment", data_dir)
+    folder = state_dir or _stream_folder(spark, "stream_category_month_sentiment", data_dir)
     return category_month_stream(spark, _stream(spark, data_dir), folder)
 
 
@@ -143,7 +158,7 @@ def category_month_stream(spark: SparkSession, stream: DataFrame, state_dir: str
 
 def stream_label_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Articles per category and label kept current as articles stream in."""
-    folder = state_dir or state_folder(spark, "stream_label_counts", data_dir)
+    folder = state_dir or _stream_folder(spark, "stream_label_counts", data_dir)
     return label_count_stream(spark, _stream(spark, data_dir), folder)
 
 
@@ -156,7 +171,7 @@ def label_count_stream(spark: SparkSession, stream: DataFrame, state_dir: str) -
 
 def stream_word_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Monthly content-word counts per label kept current as articles stream in."""
-    folder = state_dir or state_folder(spark, "stream_word_counts", data_dir)
+    folder = state_dir or _stream_folder(spark, "stream_word_counts", data_dir)
     return word_count_stream(spark, _stream(spark, data_dir), read_stop_words(spark, data_dir), folder)
 
 

@@ -39,37 +39,6 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_columns(spark.read.parquet(articles_path(data_dir)))
 
 
-# Parts each split of a small scan is spread into before tokenising.
-SPLIT_FAN_OUT = 8
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spreads a small Parquet scan over every core before per-row work.
-
-    Spark already cuts a scan into at least one split per core once the
-    input exceeds about ``spark.sql.files.openCostInBytes`` (4 MB) per core,
-    so a scan with fewer splits than the cluster has cores is below that
-    size, and none of its splits holds more than about 4 MB.  It is then
-    repartitioned round-robin into up to ``SPLIT_FAN_OUT`` parts per split
-    (about half a megabyte each), never more than the cores, so tokenising
-    runs in parallel without a crowd of near-empty tasks on a large
-    cluster.  A larger scan is returned untouched, so its text is never
-    shuffled.  Call it on a read followed only by row-wise steps (filters,
-    projections, generators), whose splits are counted without running a
-    job, and after any filter, so only the kept rows move; streaming inputs
-    are returned as they are.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except NotImplementedError:
-        # A remote session exposes neither; leave the scan as Spark cut it.
-        return df
-    return df if splits >= cores else df.repartition(min(cores, splits * SPLIT_FAN_OUT))
-
-
 def read_stop_words(spark: SparkSession, data_dir: str, lexicons: Iterable[str] | None = None) -> DataFrame:
     """The stop-word lookup: one row per distinct word over all lexicons, or
     over the named ``lexicons`` only (the filter reaches the Parquet scan)."""

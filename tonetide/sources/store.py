@@ -36,12 +36,15 @@ def write_article_store(articles: DataFrame, folder: str) -> DataFrame:
     rebalanced by month before the write: with adaptive execution on, Spark
     splits a hot month into several files of the advisory size and merges
     small months, so neither one huge task nor millions of tiny files result.
-    Undated rows land in their own (null) partition.  Returns the stored
+    Undated rows land in their own (null) partition.  The whole store is
+    replaced, also where the session overwrites single partitions by default.  Returns the stored
     table as read back.
     """
     require_columns(articles)
     stored = with_publication_dates(articles)
-    stored.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(folder)
+    stored.hint("rebalance", MONTH).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy(MONTH).parquet(folder)
     return read_article_store(articles.sparkSession, folder, stored)
 
 

@@ -27,12 +27,12 @@ from tonetide.sources.csv_exports import (
     typed_records,
 )
 from tonetide.sources.store import MONTH, with_publication_dates
-from tonetide.streaming.running import MAX_FILES_PER_TRIGGER
+from tonetide.streaming.running import MAX_FILE_AGE, MAX_FILES_PER_TRIGGER
 
 
 def _landed_records(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
     """The typed records of the landing folder as a stream, file name kept."""
-    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).options(**EXPORT_READ_OPTIONS)
+    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).options(**EXPORT_READ_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.csv(landing).select(
@@ -86,8 +86,3 @@ def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
     except AnalysisException:
         empty = typed_records(spark.createDataFrame([], RAW_EXPORT_SCHEMA).withColumn(FILE_NAME, F.lit(None).cast("string")))
         return empty
-
-
-def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Names of the files already loaded."""
-    return read_loaded(spark, table_dir).select(FILE_NAME).distinct()

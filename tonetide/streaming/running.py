@@ -40,6 +40,9 @@ COMPACT_EVERY = 16
 # Files per micro-batch: a backlog is worked off in several bounded batches
 # instead of one batch holding everything that has landed.
 MAX_FILES_PER_TRIGGER = 1_000
+# By default a file stream skips files much older than the newest one it has
+# seen.  Copies often keep their old time stamps, so no file is ever too old.
+MAX_FILE_AGE = "100000d"
 
 
 def article_stream(
@@ -50,14 +53,16 @@ def article_stream(
 ) -> DataFrame:
     """Articles arriving as Parquet files anywhere under ``folder``.
 
-    ``file_glob`` limits the stream to matching file names, so a folder
-    holding several tables can still be streamed.  Files are taken oldest
+    ``file_glob`` limits the stream to matching files directly in ``folder``,
+    so a folder holding several tables can still be streamed.  Files are taken oldest
     first; ``max_files_per_trigger`` bounds a micro-batch (``None`` for no
     bound).
     """
-    reader = spark.readStream.schema(ARTICLE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(ARTICLE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

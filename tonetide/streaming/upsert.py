@@ -7,13 +7,15 @@ merging is commutative and a day's figures never depend on batch order.
 
 The store keeps every merged batch's partial aggregates, tagged with the
 batch day, under ``batches``; each merge run writes the batches it merged
-into one new folder ``batches/run=<first day>_<last day>``, a handful of
-files however many days it covers.  Batches whose day is already present
-there are skipped, so merging a batch a second time changes nothing.  All
-pending batches are merged in one distributed job, each batch computed only
-from its own day's rows.  The per-day table itself, ``daily``, is the
-batches summed by publication day, rewritten after every merge.  One merge
-runs at a time per store.
+into one new folder ``batches/run=<number>``, a handful of files however many
+days it covers.  A day whose batch has as many articles in the store as in the
+feed is skipped, so merging it a second time changes nothing.  A day that has
+grown since, because a run came before its end, is merged again, and of each
+day only the latest run counts.  All pending batches are merged in one
+distributed job.  The per-day table itself is the batches summed by publication
+day, written to a new folder ``daily/run=<number>`` after every merge; readers
+take the latest, so they see the old table until the new one is complete.  One
+merge runs at a time per store.
 """
 
 from __future__ import annotations
@@ -50,51 +52,52 @@ def batch_deltas(articles: DataFrame) -> DataFrame:
     )
 
 
-def merged_batch_days(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The batch days already merged into the store; None for a new store."""
+def _stored_batches(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The partial aggregates of every merged day, from the latest run that
+    merged it; None for a new store."""
     try:
-        return spark.read.parquet(f"{store_dir}/{BATCHES}").select(BATCH_DAY).distinct()
+        batches = spark.read.parquet(f"{store_dir}/{BATCHES}")
     except AnalysisException:
         return None
+    latest = batches.groupBy(BATCH_DAY).agg(F.max(RUN).alias(RUN))
+    return batches.join(broadcast_if_small(latest), [BATCH_DAY, RUN], "left_semi")
+
+
+def pending_days(articles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch days that have more articles now than when they were merged."""
+    now = articles.groupBy(utc_day(INGESTED_AT).alias(BATCH_DAY)).agg(F.count(F.lit(1)).alias("n"))
+    then = stored.groupBy(BATCH_DAY).agg(F.sum("n_articles").alias("merged"))
+    return now.join(then, BATCH_DAY, "left").where(F.col("n") > F.coalesce("merged", F.lit(0))).select(BATCH_DAY)
 
 
 def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str) -> None:
-    """Merges every batch not merged before, then rewrites ``daily``.
-
-    Articles of merged batch days are dropped before aggregating, by an
-    anti-join against the merged days (one row per day, so broadcast after a
-    size check).  The pending batches' partial aggregates are small (batch
-    days times publication days); they are kept for reading their day range
-    and for the write, so the feed is scanned once.
-
-    The run's folder is named by its first and last pending batch day.  Both
-    days are merged by the run, so no later run can have the same name, and
-    a run retried after a failure rewrites its own folder instead of adding
-    a second copy of the same batches.
+    """Merges every batch that is new or has grown, then writes the per-day
+    table anew.
+
+    The other articles are dropped before aggregating, by a semi-join with the
+    pending days (one row per day, so broadcast after a size check).  A run that
+    failed and is repeated writes the same batches again under a later number,
+    and only the later ones count.
     """
-    done = merged_batch_days(spark, store_dir)
-    pending = articles
-    if done is not None:
-        pending = articles.join(
-            broadcast_if_small(done), utc_day(INGESTED_AT) == F.col(BATCH_DAY), "left_anti"
-        )
+    stored = _stored_batches(spark, store_dir)
+    last, pending = 0, articles
+    if stored is not None:
+        last = spark.read.parquet(f"{store_dir}/{BATCHES}").agg(F.max(RUN)).first()[0] or 0
+        days = broadcast_if_small(pending_days(articles, stored))
+        pending = articles.join(days, utc_day(INGESTED_AT) == F.col(BATCH_DAY), "left_semi")
     deltas = batch_deltas(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first, last = deltas.agg(F.min(BATCH_DAY), F.max(BATCH_DAY)).first()
-        if first is not None:
-            run = f"{first.isoformat()}_{last.isoformat()}"
-            deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={run}")
+        if deltas.isEmpty():
+            return
+        deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={last + 1}")
     finally:
         deltas.unpersist()
-    compact_daily(spark, store_dir)
+    write_daily(spark, store_dir, last + 1)
 
 
-def compact_daily(spark: SparkSession, store_dir: str) -> None:
-    """Rewrites ``daily``: the merged batches summed by publication day."""
-    try:
-        batches = spark.read.parquet(f"{store_dir}/{BATCHES}")
-    except AnalysisException:
-        return
+def write_daily(spark: SparkSession, store_dir: str, run: int) -> None:
+    """The merged batches summed by publication day, as the table of ``run``."""
+    batches = _stored_batches(spark, store_dir)
     daily = batches.groupBy("date").agg(
         F.sum("n_articles").cast("bigint").alias("n_articles"),
         F.sum("n_scored").cast("bigint").alias("n_scored"),
@@ -103,7 +106,7 @@ def compact_daily(spark: SparkSession, store_dir: str) -> None:
     daily = daily.withColumn(
         "score_sum", F.when(F.col("n_scored") > 0, F.col("score_sum"))
     ).withColumn("avg_afinn", F.try_divide(F.col("score_sum"), F.col("n_scored")))
-    daily.write.mode("overwrite").parquet(f"{store_dir}/{DAILY}")
+    daily.write.mode("overwrite").parquet(f"{store_dir}/{DAILY}/{RUN}={run}")
 
 
 DAILY_SCHEMA = "date date, n_articles bigint, n_scored bigint, score_sum double, avg_afinn double"
@@ -112,6 +115,7 @@ DAILY_SCHEMA = "date date, n_articles bigint, n_scored bigint, score_sum double,
 def read_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored per-day table; no rows before anything was merged."""
     try:
-        return spark.read.parquet(f"{store_dir}/{DAILY}")
+        tables = spark.read.parquet(f"{store_dir}/{DAILY}")
     except AnalysisException:
         return spark.createDataFrame([], DAILY_SCHEMA)
+    return tables.where(F.col(RUN) == tables.agg(F.max(RUN)).first()[0]).drop(RUN)
