@@ -16,7 +16,7 @@ from tonetide.llm.batches import map_texts
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose ids a Python worker remembers at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 _NONE = 1 << 60
 
 

@@ -130,7 +130,7 @@ def fit_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    most_rows: int = 20_000,
+    most_rows: int = 10_000,
     **options,
 ) -> ToxicityModel:
     """Learns from at most ``most_rows`` rows of ``labels`` (1: toxic), those
