@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tonetide.llm.batches import map_texts
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces whose ids a Python worker remembers at a time.
+#: Pieces whose ids a Python worker remembers before it starts afresh; the last
+#: lot stays at hand, so common pieces are never encoded again.
 REMEMBERED = 300_000
 _NONE = 1 << 60
 
@@ -87,8 +88,11 @@ class ByteTokenizer:
         self.own_split = split == SPLIT
         self.space_in_run = regex.compile(r"\s ")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_piece(self, piece: str) -> bytes:
+        if ids := self.older.get(piece):
+            return ids
         data = piece.encode()
         whole = self.ranks.get(data)
         ids = [whole] if whole is not None else merge_piece(data, self.ranks)
@@ -97,15 +101,16 @@ class ByteTokenizer:
     def _remember(self, text: str, ids: bytes) -> bytes:
         if len(text) <= 64:
             if len(self.known) >= REMEMBERED:
-                self.known.clear()
+                self.older, self.known = self.known, {}
             self.known[text] = ids
         return ids
 
     def _encode_stretch(self, text: str) -> bytes:
         known = self.known
-        ids = known.get(text)
-        if ids is not None:
+        if ids := known.get(text):
             return ids
+        if ids := self.older.get(text):
+            return self._remember(text, ids)
         pieces = self.split.findall(text)
         if len(pieces) == 1:
             return self._remember(text, self.encode_piece(text))
@@ -125,12 +130,11 @@ class ByteTokenizer:
         if not text:
             return b""
         if not self.own_split or text[0] == " " or self.space_in_run.search(text):
-            known = self.known
             return b"".join(
-                [known.get(p) or self._remember(p, self.encode_piece(p)) for p in self.split.findall(text)]
+                [self.known.get(p) or self._remember(p, self.encode_piece(p)) for p in self.split.findall(text)]
             )
         first, *rest = text.split(" ")
-        known, encode = self.known, self._encode_stretch
+        known, encode = self.known, self._encode_stretch  # a lot that is replaced meanwhile stays right
         return encode(first) + b"".join([known.get(s := " " + p) or encode(s) for p in rest])
 
     def decode_bytes(self, ids: bytes) -> bytes:
