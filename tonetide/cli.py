@@ -40,7 +40,8 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                 "category_sentiment_counts", "category_sentiment_share", "category_month_label_share",
                 "monthly_label_share", "daily_sentiment", "daily_sentiment_by_category",
                 "rolling_daily_sentiment", "source_month_sentiment", "monthly_stats", "category_monthly_stats",
-                "approx_monthly_stats", "overall_stats",
+                "approx_monthly_stats", "overall_stats", "outlet_category_month_sentiment", "category_month_change",
+                "outlet_tone_bias",
             ],
         ),
         (
@@ -63,7 +64,8 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
             [
                 "article_tokens", "content_words", "word_counts", "term_matrix", "comparison_terms",
                 "period_comparison", "monthly_comparison_terms", "category_comparison_terms",
-                "outlet_comparison_terms", "top_words_per_sentiment",
+                "outlet_comparison_terms", "top_words_per_sentiment", "category_themes",
+                "predict_sentiment_labels",
             ],
         ),
     ]

@@ -23,9 +23,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonetide.functions.scores import clean_score
 from tonetide.functions.text import words
 from tonetide.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_on_keys
-from tonetide.schema import CONTENT, ID, LABEL, LABELS
+from tonetide.schema import CONTENT, ID, LABEL, LABELS, SCORE
 
 TOP_WORDS = 50
 # Exact integer type for the k statistic: counts fit in 18 digits, and the
@@ -140,3 +141,51 @@ def top_words(counts: DataFrame, group: Sequence[str], k: int, word: str = "word
         .where(F.col("rank") <= k)
         .select(*group, "rank", word, "n")
     )
+
+
+def distinctive_words(articles: DataFrame, stop_words: DataFrame, group: str, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` words per group that set it apart from all other groups.
+
+    With ``n`` and ``m`` a word's occurrences within and outside the group, and
+    ``N`` and ``M`` those of all words, words are ranked by ``n * M - m * N``
+    (exact, above 0 only), ties by word; ``excess`` is that over ``N * M``.
+    ``n_articles`` counts the group's articles with the word and
+    ``avg_sentiment`` is their mean score.
+    """
+    # Sorted, the first of equal words stands for the article.
+    in_order = articles.select(group, clean_score(SCORE).alias("score"), F.array_sort(words(CONTENT)).alias("words"))
+    marked = F.transform(
+        "words",
+        lambda w, i: F.struct(w.alias("word"), ((i == 0) | (F.get("words", i - 1) != w)).alias("first")),
+    )
+    occurrences = remove_stop_words(in_order.select(group, "score", F.inline(marked)), stop_words)
+    counts = occurrences.groupBy(group, "word").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("first").alias("n_articles"),
+        F.avg(F.when(F.col("first"), F.col("score"))).alias("avg_sentiment"),
+    )
+    # The totals read all counts, so that Spark shuffles them once and splits
+    # the text once.
+    totals = (
+        counts.groupBy(group)
+        .agg(F.sum("n").alias("__N"), F.sum("n_articles").alias("__a"), F.count("avg_sentiment").alias("__s"))
+        .where("__a > 0 and __s >= 0")
+        .select(
+            group,
+            F.col("__N").cast(_COUNT_DECIMAL),
+            (F.sum("__N").over(Window.partitionBy()) - F.col("__N")).cast(_COUNT_DECIMAL).alias("__M"),
+        )
+    )
+    everywhere = F.sum("n").over(Window.partitionBy("word"))
+    outside = (everywhere - F.col("n")).cast(_COUNT_DECIMAL)
+    scored = join_on_keys(counts.withColumn("__outside", outside), totals, [group]).withColumn(
+        "__k", F.col("n").cast(_COUNT_DECIMAL) * F.col("__M") - F.col("__outside") * F.col("__N")
+    )
+    order = Window.partitionBy(group).orderBy(F.col("__k").desc(), F.col("word").asc())
+    excess = F.col("__k").cast("double") / (F.col("__N").cast("double") * F.col("__M").cast("double"))
+    return (
+        scored.where("__k > 0")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(group, "rank", "word", "n", excess.alias("excess"), "n_articles", "avg_sentiment")
+    )

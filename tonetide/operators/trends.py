@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tonetide.functions.dates import date_by_prefix, date_by_ymd, month_floor, month_label
 from tonetide.functions.scores import clean_score
-from tonetide.schema import CATEGORY, DATE, SCORE
+from tonetide.schema import CATEGORY, DATE, SCORE, SOURCE
 
 
 def with_prefix_month(df: DataFrame, date: str = DATE, out: str = "month") -> DataFrame:
@@ -68,6 +68,51 @@ def category_month_sentiment(articles: DataFrame) -> DataFrame:
     return mean_score(with_prefix_month(articles), [CATEGORY, "month"])
 
 
+def month_change(cells: DataFrame, keys: Sequence[str], value: str = "avg_sentiment") -> DataFrame:
+    """Adds ``previous_avg``, the group's value in the calendar month directly
+    before, and ``change``.  Gaps aren't bridged; rows without a month go."""
+    by_month = Window.partitionBy(*keys).orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return (
+        cells.where(F.col("month").isNotNull())
+        .withColumn("previous_avg", F.when(follows, F.lag(value).over(by_month)))
+        .withColumn("change", F.col(value) - F.col("previous_avg"))
+    )
+
+
+def tone_bias(articles: DataFrame) -> DataFrame:
+    """How each outlet's scores differ from those of other outlets on the same
+    category in the same month.
+
+    Articles are reduced to a sum and a count per outlet and cell.  The peers'
+    mean of a cell is what the other outlets' sums and counts give; scores in
+    cells without peers aren't compared.
+    """
+    s = clean_score(SCORE)
+    cell = Window.partitionBy(CATEGORY, "month")
+    sums = (
+        with_prefix_month(articles)
+        .groupBy(SOURCE, CATEGORY, "month")
+        .agg(F.count(s).alias("n"), F.coalesce(F.sum(s), F.lit(0.0)).alias("total"))
+        .withColumn("peers", F.sum("n").over(cell) - F.col("n"))
+        .withColumn("peer_total", F.sum("total").over(cell) - F.col("total"))
+    )
+    compared = F.col("peers") > 0
+    n = F.sum(F.when(compared, F.col("n")).otherwise(0))
+    own = F.sum(F.when(compared, F.col("total")))
+    peers = F.sum(F.when(compared, F.col("n") * F.col("peer_total") / F.col("peers")))
+    return (
+        sums.groupBy(SOURCE)
+        .agg(
+            F.sum("n").alias("n_scored"),
+            n.alias("n_compared"),
+            F.try_divide(own, n).alias("mean_score"),
+            F.try_divide(peers, n).alias("peer_mean"),
+        )
+        .withColumn("bias", F.col("mean_score") - F.col("peer_mean"))
+    )
+
+
 def scale_diverging(cells: DataFrame, value: str = "avg_sentiment", out: str = "fill_position") -> DataFrame:
     """Colour position on a scale diverging around zero.
 

@@ -119,6 +119,25 @@ def source_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return share.select(SOURCE, "month", "n_articles", "n_scored", "avg_sentiment", "month_share")
 
 
+def outlet_category_month_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and mean score per outlet, category and month, to tell an
+    outlet's own tone from its mix of categories."""
+    return trends.with_prefix_month(read_articles(spark, data_dir)).groupBy(SOURCE, CATEGORY, "month").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.avg(clean_score(SCORE)).alias("avg_sentiment")
+    )
+
+
+def category_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each category's mean score from one month to the next."""
+    return trends.month_change(category_month_sentiment(spark, data_dir), [CATEGORY])
+
+
+def outlet_tone_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more positively each outlet reports than others do on the same
+    category in the same month."""
+    return trends.tone_bias(read_articles(spark, data_dir))
+
+
 def daily_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score per category and publication day (rule Y)."""
     df = read_articles(spark, data_dir).withColumn(DATE, date_by_ymd(DATE))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.functions.dates import month_floor, publication_day
-from tonetide.operators import periods, terms
+from tonetide.operators import periods, predictions, terms
 from tonetide.schema import CATEGORY, CONTENT, DATE, ID, LABEL, SOURCE
 from tonetide.sources.articles import read_articles, read_stop_words
 from tonetide.sources.store import MONTH, PUB_DATE, read_article_store
@@ -127,3 +127,15 @@ def top_words_per_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_articles(spark, data_dir)
     counts = terms.word_counts(_content_words(spark, data_dir, df, [LABEL]), [LABEL])
     return terms.top_words(counts, [LABEL], TOP_WORDS_PER_LABEL)
+
+
+def category_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 words that set each news category apart from all others, with the
+    sentiment of the articles that use them."""
+    return terms.distinctive_words(read_articles(spark, data_dir), read_stop_words(spark, data_dir), CATEGORY)
+
+
+def predict_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentiment label for every article: its own, or else one learned from
+    the text of labelled articles."""
+    return predictions.predict_labels(read_articles(spark, data_dir)).select(ID, LABEL, "predicted", "label")
