@@ -10,13 +10,17 @@ from tonetide.schema import CONTENT, LABEL, LABELS
 
 #: Articles' worth of doubt: a word seen in few articles says little.
 SMOOTHING = 2.0
+#: How far (as chi-squared) the labels of a word's articles must differ from
+#: those of all articles.  Thousands of words that say nothing would otherwise
+#: outweigh the few that do.
+TELLING = 9.0
 
 
 def predict_labels(articles: DataFrame) -> DataFrame:
     """Adds ``predicted``, the label that the words suggest, and ``label``: the
     article's own if it has one of ``LABELS``, else the predicted one.
 
-    A naive Bayes classifier over the distinct words of a text.  Articles with
+    A naive Bayes classifier over the distinct telling words of a text.  Articles with
     the same text are left out of the counts that their prediction uses, so
     predictions of labelled articles are a fair test.  Texts without words get
     the most frequent label.  ``predicted`` is null only if no article with
@@ -35,8 +39,12 @@ def predict_labels(articles: DataFrame) -> DataFrame:
     shares = [F.try_divide(n, sum(others, F.lit(0))) for n in others]
     elsewhere = [F.coalesce(F.col(f"with_{c}") - F.col(c), F.lit(0)) for c in own]
     n_elsewhere = sum(elsewhere, F.lit(0))
+    expected = [n_elsewhere * share for share in shares]
+    distance = sum((F.coalesce(F.try_divide((e - x) * (e - x), x), F.lit(0.0)) for e, x in zip(elsewhere, expected)), F.lit(0.0))
     evidence = [
-        F.when(n > 0, F.ln((e + SMOOTHING * share) / (n_elsewhere + SMOOTHING) / share))
+        F.when((n > 0) & (distance < TELLING), F.lit(0.0)).when(
+            n > 0, F.ln((e + SMOOTHING * share) / (n_elsewhere + SMOOTHING) / share)
+        )
         for n, e, share in zip(others, elsewhere, shares)
     ]
     scores = found.join(counts, "word", "left").groupBy("__text", *own).agg(
