@@ -27,6 +27,25 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         yield start, len(texts)
 
 
+_forget: list[Callable[[], None]] = []
+_current: list[str] = [""]
+
+
+def forget_after_job(forget: Callable[[], None]) -> None:
+    """Have ``forget`` called when a Python worker turns to another function."""
+    _forget.append(forget)
+
+
+def turn_to(job: str) -> None:
+    """Spark keeps Python workers for later tasks.  What one remembers for the
+    tasks of a function is given back once it works for another."""
+    if job != _current[0]:
+        for forget in _forget:
+            forget()
+        pa.default_memory_pool().release_unused()
+        _current[0] = job
+
+
 def map_texts(
     df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, list]], schema: StructType | str
 ) -> DataFrame:
@@ -35,8 +54,10 @@ def map_texts(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     arrow = to_arrow_schema(schema)
+    job = f"{fn.__module__}.{fn.__qualname__}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn_to(job)
         for batch in batches:
             for a, b in slices(batch.column(batch.num_columns - 1)):
                 cols = fn(batch.slice(a, b - a))

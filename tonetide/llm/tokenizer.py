@@ -12,7 +12,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tonetide.llm.batches import map_texts
+from tonetide.llm.batches import forget_after_job, map_texts
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose ids a Python worker remembers before it starts afresh; the last
@@ -147,6 +147,9 @@ def tokenizer(rank_file: str, split: str = SPLIT) -> ByteTokenizer:
     return ByteTokenizer(rank_file, split)
 
 
+forget_after_job(tokenizer.cache_clear)
+
+
 def encode_column(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_ids`` (packed 32-bit integers) in
     place of the text.  A null or empty text has no ids."""

@@ -12,6 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from tonetide.llm.batches import forget_after_job
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -39,6 +41,9 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+forget_after_job(_powers.cache_clear)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text begins and
     the last ends.  Null counts as empty."""
