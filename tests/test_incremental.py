@@ -107,6 +107,29 @@ def test_daily_upsert_is_idempotent_and_incremental(spark, odd, tmp_path):
         assert got[d]["score_sum"] == pytest.approx(w["s"]) if w["s"] is not None else got[d]["score_sum"] is None
 
 
+@pytest.mark.parametrize("merged_before", [False, True])
+def test_daily_upsert_is_completed_after_a_failed_write(spark, odd, tmp_path, monkeypatch, merged_before):
+    src = spark.read.parquet(f"{odd}/news_articles.parquet")
+    store = str(tmp_path / "store")
+    if merged_before:
+        first = src.agg(F.min(upsert.utc_day("ingested_at"))).first()[0]
+        upsert.merge_daily_batches(spark, src.where(upsert.utc_day("ingested_at") == F.lit(first)), store)
+
+    def lost(*args):
+        raise RuntimeError("executors lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "write_daily", lost)
+        with pytest.raises(RuntimeError):
+            upsert.merge_daily_batches(spark, src, store)
+    for _ in range(2):
+        upsert.merge_daily_batches(spark, src, store)
+        assert sum(r["n_articles"] for r in upsert.read_daily(spark, store).collect()) == src.count()
+    # The second of these runs had nothing left to write.
+    tables = spark.read.parquet(f"{store}/{upsert.DAILY}").select(upsert.RUN).distinct().count()
+    assert tables == 1 + merged_before
+
+
 def test_incremental_csv_load_loads_each_file_once(spark, tmp_path):
     landing, table = tmp_path / "landing", str(tmp_path / "table")
     header = "id,date,source,url,title,content,category_level_1,category_level_2,afinn_score,bing_sentiment,lang,ingested_at\n"

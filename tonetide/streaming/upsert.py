@@ -70,6 +70,24 @@ def pending_days(articles: DataFrame, stored: DataFrame) -> DataFrame:
     return now.join(then, BATCH_DAY, "left").where(F.col("n") > F.coalesce("merged", F.lit(0))).select(BATCH_DAY)
 
 
+def _last_run(spark: SparkSession, store_dir: str) -> int:
+    """The highest number that a run has used under ``batches`` or ``daily``."""
+    last = 0
+    for folder in (BATCHES, DAILY):
+        try:
+            last = max(last, spark.read.parquet(f"{store_dir}/{folder}").agg(F.max(RUN)).first()[0] or 0)
+        except AnalysisException:
+            continue
+    return last
+
+
+def _daily_is_complete(spark: SparkSession, stored: DataFrame, store_dir: str) -> bool:
+    """Whether the per-day table has all merged articles.  Every merge adds some,
+    so an older or unfinished table has fewer."""
+    total = F.sum("n_articles")
+    return stored.agg(total).first()[0] == read_daily(spark, store_dir).agg(total).first()[0]
+
+
 def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str) -> None:
     """Merges every batch that is new or has grown, then writes the per-day
     table anew.
@@ -77,22 +95,23 @@ def merge_daily_batches(spark: SparkSession, articles: DataFrame, store_dir: str
     The other articles are dropped before aggregating, by a semi-join with the
     pending days (one row per day, so broadcast after a size check).  A run that
     failed and is repeated writes the same batches again under a later number,
-    and only the later ones count.
+    and only the later ones count.  If it failed after storing its batches, no
+    day is pending, but the per-day table is still written.
     """
     stored = _stored_batches(spark, store_dir)
-    last, pending = 0, articles
+    run, pending = _last_run(spark, store_dir) + 1, articles
     if stored is not None:
-        last = spark.read.parquet(f"{store_dir}/{BATCHES}").agg(F.max(RUN)).first()[0] or 0
         days = broadcast_if_small(pending_days(articles, stored))
         pending = articles.join(days, utc_day(INGESTED_AT) == F.col(BATCH_DAY), "left_semi")
     deltas = batch_deltas(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if deltas.isEmpty():
+        if not deltas.isEmpty():
+            deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={run}")
+        elif stored is None or _daily_is_complete(spark, stored, store_dir):
             return
-        deltas.write.mode("overwrite").parquet(f"{store_dir}/{BATCHES}/{RUN}={last + 1}")
     finally:
         deltas.unpersist()
-    write_daily(spark, store_dir, last + 1)
+    write_daily(spark, store_dir, run)
 
 
 def write_daily(spark: SparkSession, store_dir: str, run: int) -> None:
