@@ -48,5 +48,31 @@ def test_every_string(spark):
         assert got == brute_force(docs, length)
 
 
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(4)
+    one, two, three = ("".join(rng.choices("abcdefgh", k=300)) for _ in range(3))
+    rows = [(1, one), (1, one), (1, two), (2, two + three), (None, three), (None, one), (3, "short"), (3, "short")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((str(r.doc_id), r.n_bytes, r.n_removed, bytes(r.kept).decode()) for r in remove_repeats(df).collect())
+    assert got == sorted(
+        [("1", 300, 0, one), ("1", 300, 300, ""), ("1", 300, 0, two), ("2", 600, 300, three)]
+        + [("None", 300, 300, "")] * 2
+        + [("3", 5, 0, "short")] * 2
+    )
+
+
+def test_table_loaded_twice(spark):
+    docs = made_up_documents()
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    once = {r.doc_id: r.n_removed for r in remove_repeats(df).collect()}
+    twice: dict[int, list] = {}
+    for r in remove_repeats(df.unionAll(df)).collect():
+        twice.setdefault(r.doc_id, []).append(r.n_removed)
+    sizes = {i: len((t or "").encode()) for i, t in docs.items()}
+    assert {i: sorted(n) for i, n in twice.items()} == {
+        i: sorted([once[i], size if size >= 100 else 0]) for i, size in sizes.items()
+    }
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

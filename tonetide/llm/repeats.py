@@ -175,22 +175,33 @@ def _kept(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int
     return np.frombuffer(text, np.uint8)[~removed].tobytes(), spans
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc, text) with a ``place`` first that orders the rows and is
+    different for each.  The id serves where it is present and unique.  Otherwise
+    the rows are sorted, numbered and stored, as a later reading may number them
+    differently."""
+    if docs.groupBy("doc").count().where("count > 1 or doc is null").isEmpty():
+        return docs.select(F.col("doc").alias("place"), "doc", "text")
+    # The last key only lets equal rows go to different tasks.
+    order = [F.col("doc").isNull(), F.col("doc"), F.xxhash64("text"), F.monotonically_increasing_id()]
+    return docs.sort(*order).select(F.monotonically_increasing_id().alias("place"), "doc", "text").checkpoint()
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte that is covered by a string of ``length`` bytes which
     also starts earlier: in a document with a smaller id, or in the same one.
+    Rows that share an id are documents of their own, in the order of their texts'
+    hashes, and rows without an id come after all others.
 
     Strings are judged on the input, may overlap and never cross documents.
     Returns per document the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed stretches) and ``kept``, the remaining bytes.  A character may lose
     some of its bytes at the edge of a stretch.  A null text counts as empty.
-    Rows whose id is null or occurs more than once stay whole and aren't compared.
     Other columns are dropped.
     """
-    docs = docs.select(id_col, text_col)
-    unclear = docs.groupBy(id_col).count().where("count > 1").select(id_col)
-    clear = docs.where(F.col(id_col).isNotNull()).join(broadcast_if_small(unclear), id_col, "left_anti")
-    found = repeated_starts(clear, length).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    rows = _with_text(docs, found.checkpoint(), "left").select(id_col, "runs", text_col)
+    docs = _in_order(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
+    found = repeated_starts(docs.select("place", "text"), length).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    rows = _with_text(docs, found.checkpoint(), "left").select("doc", "runs", "text")
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         texts = [(t or "").encode() for t in batch.column(2).to_pylist()]
@@ -203,7 +214,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             "kept": [k for k, _ in kept],
         }
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind = docs.schema["doc"].dataType.simpleString()
     return map_texts(rows, run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
