@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from tonetide.llm.near_duplicates import near_duplicates
+from tonetide.llm.near_duplicates import near_duplicates, shared_values, sketch_size
 
 
 def brute_force(docs: dict[int, str | None], size: int, percent: int) -> dict[int, tuple]:
@@ -59,5 +59,25 @@ def test_groups_equal_all_pairs(spark):
         assert len(rows) == len(docs)
 
 
+def test_other_thresholds_and_sketches(spark):
+    rng = random.Random(5)
+    for percent, k in ((50, 32), (80, 16)):
+        # Pairs just above the threshold: single words, so that every word is a shingle.
+        docs = {}
+        for i in range(150):
+            words = [f"{i}w{rng.randrange(10**9)}" for _ in range(200)]
+            own = 200 - -(-200 * 2 * percent // (100 + percent))
+            docs[2 * i] = " ".join(words)
+            docs[2 * i + 1] = " ".join(words[own:] + [f"{i}v{rng.randrange(10**9)}" for _ in range(own)])
+        df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+        rows = near_duplicates(df, shingle=1, percent=percent, k=k).collect()
+        assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in docs}
+
+
+def test_shared_values():
+    assert [shared_values(*x) for x in ((80, 32), (80, 16), (60, 32), (50, 32), (100, 32))] == [14, 4, 6, 4, 32]
+    assert sketch_size(80, 32) == 32 and sketch_size(10, 32) > 100
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, comb, log
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,16 +17,32 @@ from tonetide.operators.joins import broadcast_if_small
 
 #: Retained hash values per document.
 SKETCH = 32
-#: Values that two similar documents' sketches share at least.  For documents
-#: at the threshold 0.8 the count is binomial with mean 26 of 32; fewer than 14
-#: has a probability of about 1e-6.
-SHARED = 14
+#: Accepted chance that the sketches miss a pair of documents at the threshold.
+MISSED = 2e-6
 #: Lists up to this length give pairs; longer ones are compared within a task.
 SHORT_LIST = 16
 #: Documents in such a task, about.
 TILE = 1000
 
 
+def sketch_size(percent: int, k: int) -> int:
+    """``k``, or more where two sketches of ``k`` values might share none although
+    the documents are similar enough."""
+    return k if percent >= 100 else max(k, ceil(log(MISSED) / log(1 - percent / 100)))
+
+
+def shared_values(percent: int, k: int) -> int:
+    """How many of ``k`` values the sketches of two similar documents share at
+    least.  For documents at the threshold the count is binomial; fewer have a
+    chance of ``MISSED`` at most.  It is 14 of 32 for 80 percent."""
+    p, fewer = percent / 100, 0.0
+    for n in range(k):
+        fewer += comb(k, n) * p**n * (1 - p) ** (k - n)
+        if fewer > MISSED:
+            return max(1, n)
+    return k
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int, k: int = SKETCH) -> DataFrame:
     """Per document: ``id``, ``n`` (distinct shingles), ``set_key`` (equal for
     equal shingle sets) and ``sketch``, its ``k`` smallest shingle hashes."""
@@ -78,7 +96,7 @@ def _rare_values(reps: DataFrame, percent: int, k: int) -> DataFrame:
     lists = values.groupBy("value").agg(F.count("*").alias("c")).where("c > 1")
     n = F.col("n")
     whole = F.ceil(n * percent / 100) - F.greatest(F.lit(0), F.ceil(n * 100 / percent) - k)
-    needed = F.when(n <= k, F.greatest(F.lit(1), whole)).otherwise(SHARED)
+    needed = F.when(n <= k, F.greatest(F.lit(1), whole)).otherwise(shared_values(percent, k))
     alone = F.least(n, F.lit(k)) - F.size("shared")
     rare = F.greatest(F.lit(0), F.least(n, F.lit(k)) - needed + 1 - alone).cast("int")
     return (
@@ -171,7 +189,8 @@ def near_duplicates(
     and ``kept`` (the id is that smallest one).
 
     Documents with equal shingle sets are folded first, so copies never form
-    pairs.  Each document keeps the ``k`` smallest hashes of its set; inverted
+    pairs.  Each document keeps the ``k`` smallest hashes of its set, or more for
+    a low ``percent``; inverted
     lists of these give candidates.  Short lists give pairs, which the sketch of
     the union filters by its estimate; the members of long lists meet within
     tasks that return no pairs.  In both cases the whole sets decide.
@@ -181,6 +200,7 @@ def near_duplicates(
     document with the links of all of them.  A row without an id is kept unless
     its shingles are all those of a row with one.  Extra columns are ignored.
     """
+    k = sketch_size(percent, k)
     sk = sketches(docs, id_col, text_col, shingle, k).checkpoint()
     classes = sk.where("n > 0").groupBy("set_key").agg(F.min("id").alias("rep"))
     members = sk.select("id", "n", "set_key").join(classes, "set_key", "left")
@@ -188,8 +208,7 @@ def near_duplicates(
     lists = _rare_values(reps, percent, k).checkpoint()
     length = lists.groupBy("value").agg(F.count("*").alias("c"), F.min("id").alias("hub")).where("c > 1")
 
-    # The estimate of a pair at the threshold has a deviation of sqrt(.16 / k).
-    least = percent / 100 - 5 * (0.16 / k) ** 0.5
+    least = shared_values(percent, k) / k
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     short = lists.join(length.where(F.col("c") <= SHORT_LIST).select("value"), "value")
     pairs = (
