@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import random
 
+from tonetide.llm import web_archive
 from tonetide.llm.web_archive import look_up, read_archives, read_index, url_key, write_archives, write_index
 
 SCHEMA = "page_id long, url string, html string, id string"
@@ -48,6 +49,26 @@ def test_round_trip(spark, tmp_path):
     assert all(r.record_type == "revisit" or r.payload.decode() == wanted[int(r.id)] for r in found)
 
 
+def test_look_up_reads_no_whole_archive(spark, tmp_path):
+    write_archives(spark.createDataFrame(made_up_pages()[:20], SCHEMA).coalesce(1), f"{tmp_path}/records")
+    write_index(read_archives(spark, f"{tmp_path}/records"), f"{tmp_path}/index")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 10)  # reading a longer file whole is an error
+    try:
+        (row,) = look_up(spark, f"{tmp_path}/records", f"{tmp_path}/index", ["http://h3.example/p/3"]).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert row.payload.decode() == made_up_pages()[3][2]
+
+
+def test_look_up_where_only_spark_can_open_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "_can_seek", lambda path: False)
+    write_archives(spark.createDataFrame(made_up_pages()[:20], SCHEMA).coalesce(1), f"{tmp_path}/records")
+    write_index(read_archives(spark, f"{tmp_path}/records"), f"{tmp_path}/index")
+    (row,) = look_up(spark, f"{tmp_path}/records", f"{tmp_path}/index", ["http://h3.example/p/3"]).collect()
+    assert row.payload.decode() == made_up_pages()[3][2]
+
+
 def test_files_are_plain_gzip(spark, tmp_path):
     write_archives(spark.createDataFrame(made_up_pages()[:20], SCHEMA).coalesce(1), f"{tmp_path}/records")
     (file,) = (tmp_path / "records").glob("part-*")

@@ -19,6 +19,7 @@ from functools import reduce
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,17 +240,47 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return _unpack(spark.read.parquet(f"{path}/blocks"))
 
 
+def _can_seek(path: str) -> bool:
+    """Whether tasks can open files in ``path`` themselves."""
+    try:
+        FileSystem.from_uri(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _read_ranges(found: DataFrame, archives: str) -> DataFrame:
+    """``found`` with the payloads, of which only the records' bytes are read."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = FileSystem.from_uri(archives)
+        for batch in batches:
+            for i, row in enumerate(batch.to_pylist()):
+                payload = None
+                if row["record_type"] == "response":
+                    with store.open_input_file(f"{folder}/{row['file']}") as file:
+                        file.seek(row["offset"])
+                        payload = parse_record(gzip.decompress(file.read(row["length"])))[1]
+                columns = [*batch.slice(i, 1).columns, pa.array([payload], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "payload"])
+
+    return found.mapInArrow(run, f"{CAPTURE}, payload binary")
+
+
 def look_up(spark: SparkSession, archives: str, index: str, urls: Sequence[str]) -> DataFrame:
     """The captures of a few ``urls`` with their ``payload`` (null for revisits).
 
     The directory names the blocks that may hold a key, a binary search finds it
-    there, and only the byte ranges of its records are unpacked."""
+    there, and only the byte ranges of its records are read.  In a store that only
+    Spark can open, the archive files that hold them are read whole."""
     keys = sorted({url_key(u) for u in urls})
     if not keys:
         return read_index(spark, index).limit(0).withColumn("payload", F.lit(None).cast("binary"))
     may_hold = reduce(lambda a, b: a | b, [(F.col("first_key") <= k) & (F.col("last_key") >= k) for k in keys])
     blocks = spark.read.parquet(f"{index}/directory").where(may_hold).select("block")
     found = _unpack(spark.read.parquet(f"{index}/blocks").join(blocks, "block", "left_semi"), keys).checkpoint()
+    if _can_seek(archives):
+        return _read_ranges(found, archives)
     names = [r["file"] for r in found.select("file").distinct().collect()]
     if not names:
         return found.withColumn("payload", F.lit(None).cast("binary"))
