@@ -8,6 +8,7 @@ encoded text with array operations instead of a loop over words.
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, *range(9, 14)]] = True
+#: Words above this many bytes get a cryptographic hash: the sums below equal
+#: each other for some long strings that differ.
+LONG_WORD = 32
 #: Separates letters and digits from everything else in ASCII.
 PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
@@ -44,6 +48,13 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 forget_after_job(_powers.cache_clear)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values.  Sorting is many times faster here than the hash
+    table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text begins and
     the last ends.  Null counts as empty."""
@@ -91,12 +102,16 @@ class Words:
         self.ends = np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.hashes = ByteHashes(self.data, lower).of(self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD).tolist():
+            word = self.data[self.starts[i] : self.ends[i]].tobytes()
+            digest = blake2b(word.lower() if lower else word, digest_size=8).digest()
+            self.hashes[i] = int.from_bytes(digest, "little")
 
     def runs(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on (wrapping past the
         end of a text; the caller picks the valid ones)."""
         out = np.zeros(len(self.hashes), dtype=np.uint64)
-        for i in range(size):
+        for i in range(min(size, len(out))):
             out[: len(out) - i] = mix(out[: len(out) - i] * _BASE + self.hashes[i:] + np.uint64(i))
         return out
 
@@ -112,5 +127,5 @@ class Words:
                 continue
             if n not in by_size:
                 by_size[n] = mix(self.runs(n) + np.uint64(n))
-            out.append(np.unique(by_size[n][a : b - n + 1]))
+            out.append(distinct(by_size[n][a : b - n + 1]))
         return out
