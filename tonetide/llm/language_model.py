@@ -29,7 +29,7 @@ from tonetide.shared import job_dir
 #: Stand for the place before the first word and for the end of a text.
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Pairs that a task holds before it passes on their counts.
-HELD = 4_000_000
+HELD = 2_000_000
 #: A count from here on is kept in full beside the one-byte counts.
 LARGE = 255
 
@@ -246,7 +246,7 @@ class LanguageModel:
         return count, np.log10(probability)
 
 
-def fit_language_model(texts: DataFrame, bucket_bytes: int = 32 << 20) -> LanguageModel:
+def fit_language_model(texts: DataFrame, bucket_bytes: int = 16 << 20) -> LanguageModel:
     """Count the pairs of all ``texts`` (one column) and store the model.
 
     Tasks add up pairs before they pass them on, in buckets of about
