@@ -17,30 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tonetide.schema import ARTICLE_COLUMNS
-from tonetide.sources.csv_exports import (
-    EXPORT_READ_OPTIONS,
-    FILE_NAME,
-    MALFORMED,
-    RAW_EXPORT_SCHEMA,
-    relative_file_name,
-    typed_records,
-)
+from tonetide.sources.csv_exports import FILE_NAME, RAW_EXPORT_SCHEMA, stream_raw_exports, typed_records
 from tonetide.sources.store import MONTH, with_publication_dates
 from tonetide.streaming.running import MAX_FILE_AGE, MAX_FILES_PER_TRIGGER
 
 
 def _landed_records(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
     """The typed records of the landing folder as a stream, file name kept."""
-    reader = spark.readStream.schema(RAW_EXPORT_SCHEMA).options(**EXPORT_READ_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
+    options = {"maxFileAge": MAX_FILE_AGE}
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.csv(landing).select(
-        relative_file_name(F.col("_metadata.file_path"), landing).alias(FILE_NAME),
-        *ARTICLE_COLUMNS,
-        MALFORMED,
-    )
-    return typed_records(raw)
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return typed_records(stream_raw_exports(spark, landing, options))
 
 
 def _append_once(records: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> None:
