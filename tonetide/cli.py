@@ -26,7 +26,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonetide.plans import exports, outliers, periods, quality, stateful, trends, words
+from tonetide.plans import exports, outliers, periods, quality, stateful, themes, trends, words
 from tonetide.sources.csv_exports import EXPORT_WRITE_OPTIONS
 
 # Batch jobs of (spark, data_dir), by name.
@@ -68,6 +68,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                 "predict_sentiment_labels",
             ],
         ),
+        (themes, ["article_themes"]),
     ]
     for name in names
 }
