@@ -41,7 +41,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                 "monthly_label_share", "daily_sentiment", "daily_sentiment_by_category",
                 "rolling_daily_sentiment", "source_month_sentiment", "monthly_stats", "category_monthly_stats",
                 "approx_monthly_stats", "overall_stats", "outlet_category_month_sentiment", "category_month_change",
-                "outlet_tone_bias",
+                "outlet_tone_bias", "sentiment_change_drivers",
             ],
         ),
         (
@@ -65,7 +65,7 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
                 "article_tokens", "content_words", "word_counts", "term_matrix", "comparison_terms",
                 "period_comparison", "monthly_comparison_terms", "category_comparison_terms",
                 "outlet_comparison_terms", "top_words_per_sentiment", "category_themes",
-                "predict_sentiment_labels",
+                "predict_sentiment_labels", "recurring_phrases",
             ],
         ),
         (themes, ["article_themes"]),

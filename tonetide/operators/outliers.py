@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tonetide.functions.scores import clean_score
 from tonetide.operators.joins import join_on_keys
+from tonetide.operators.periods import period_slice
 from tonetide.schema import SCORE
 
 FENCE_MULTIPLIER = 1.5
@@ -120,3 +121,32 @@ def grouped_iqr_fences(
             F.coalesce(F.sum(F.when(outside, F.col("freq"))), F.lit(0)).cast("bigint").alias("n_outliers"),
         )
     )
+
+
+#: Size of a day's quantile sketch.  Ranks are off by about a third of a percent; the
+#: sketch takes 20 KB at most, however many scores it sums up.
+SKETCH_SIZE = 1_000
+
+
+def score_summaries(df: DataFrame, day: Column, score: str = SCORE) -> DataFrame:
+    """One row per ``day``, null left out: ``n_scored`` and a quantile ``sketch``."""
+    s = clean_score(score)
+    rows = df.select(day.alias("day"), s.alias("score")).where("day is not null and score is not null")
+    return rows.groupBy("day").agg(F.count("score").alias("n_scored"), F.kll_sketch_agg_double("score", SKETCH_SIZE).alias("sketch"))
+
+
+def fences_from_summaries(
+    summaries: DataFrame, periods: Sequence[tuple[str, str, str]], multiplier: float = FENCE_MULTIPLIER
+) -> DataFrame:
+    """``n_scored`` (exact), quartiles and fences of each period, from daily summaries
+    alone.  A quartile is one of the scores, its rank off by 1% of them at most; a
+    period without scores has null fences."""
+    names = summaries.sparkSession.createDataFrame([(p[0],) for p in periods], "period string")
+    merged = (
+        period_slice(summaries, periods, day=F.col("day"))
+        .groupBy("period")
+        .agg(F.sum("n_scored").alias("n_scored"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    )
+    quartiles = F.array(*[F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for q in (0.25, 0.75)])
+    fences = merged.select("period", "n_scored", *_fences_from_quartiles(quartiles, multiplier))
+    return names.join(fences, "period", "left").fillna(0, "n_scored")

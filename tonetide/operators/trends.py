@@ -201,3 +201,38 @@ def trailing_sums(
         .where("__observed")
         .drop("__observed")
     )
+
+
+def change_drivers(df: DataFrame, score: str = SCORE) -> DataFrame:
+    """What moved the mean score from one month to the next, per category.
+
+    ``tone_effect`` is the part of ``month_change`` that comes from the category's own
+    mean, ``mix_effect`` the part that comes from its share of the articles.  Over the
+    categories of a month they add up to the whole change.  A category that is absent
+    from one of the two months counts there with its mean in the other.  Months whose
+    predecessor has no scores are left out.  Every cell is counted once and stands both
+    for its own month and for the next one's past, so nothing is joined but totals.
+    """
+    cells = (
+        with_prefix_month(df)
+        .select(CATEGORY, "month", clean_score(score).alias("s"))
+        .where("month is not null and s is not null")
+        .groupBy(CATEGORY, "month")
+        .agg(F.count("s").alias("n"), F.sum("s").alias("total"))
+    )
+    none = [F.lit(0).cast("bigint"), F.lit(0.0)]
+    own = cells.select(CATEGORY, "month", "n", "total", *none).toDF(CATEGORY, "month", "n1", "t1", "n0", "t0")
+    past = cells.select(CATEGORY, F.add_months("month", 1), *none, "n", "total").toDF(*own.columns)
+    pairs = own.unionAll(past).groupBy(CATEGORY, "month").agg(*[F.sum(c).alias(c) for c in own.columns[2:]])
+    months = pairs.groupBy("month").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n1", "t1", "n0", "t0")]).where("all_n1 > 0 and all_n0 > 0")
+    mean1, mean0 = F.try_divide("t1", "n1"), F.try_divide("t0", "n0")
+    a1, a0 = F.coalesce(mean1, mean0), F.coalesce(mean0, mean1)
+    s1, s0 = F.col("n1") / F.col("all_n1"), F.col("n0") / F.col("all_n0")
+    m1, m0 = F.col("all_t1") / F.col("all_n1"), F.col("all_t0") / F.col("all_n0")
+    return pairs.join(months, "month").select(
+        "month",
+        CATEGORY,
+        ((s1 + s0) / 2 * (a1 - a0)).alias("tone_effect"),
+        ((s1 - s0) * (a1 + a0 - m1 - m0) / 2).alias("mix_effect"),
+        (m1 - m0).alias("month_change"),
+    )

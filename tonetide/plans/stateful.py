@@ -9,6 +9,7 @@ finds its earlier state: reports are replaced, streams and upserts resume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tonetide.functions.dates import date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
-from tonetide.operators import labels, outliers, periods, terms, trends
+from tonetide.operators import history, labels, outliers, periods, terms, trends
 from tonetide.plans import words
-from tonetide.schema import CATEGORY, CONTENT, DATE, LABEL, SCORE
+from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, CONTENT, DATE, LABEL, SCORE
 from tonetide.shared import job_dir
 from tonetide.sources import store
 from tonetide.sources.articles import articles_path, read_articles, read_stop_words
@@ -39,6 +40,29 @@ def build_article_store(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.write_article_store(read_articles(spark, data_dir), folder)
 
 
+def article_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores every version of each article and returns them; ``history.as_of`` gives the
+    articles as they stood at a chosen moment."""
+    folder = out_dir or state_folder(spark, "article_history", data_dir)
+    history.article_versions(read_articles(spark, data_dir).select(*ARTICLE_COLUMNS)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+#: Periods whose outlier fences are asked for by default.
+FENCE_PERIODS = [*periods.DEFAULT_PERIODS, ("year_2019", "2019-01-01", "2019-12-31")]
+
+
+def period_outlier_fences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chosen: Sequence[tuple[str, str, str]] = FENCE_PERIODS
+) -> DataFrame:
+    """Outlier fences of the ``chosen`` periods (name, first and last day), from stored
+    daily summaries, which ``outliers.fences_from_summaries`` can answer other periods from
+    without reading articles again."""
+    folder = out_dir or state_folder(spark, "score_summaries", data_dir)
+    outliers.score_summaries(read_articles(spark, data_dir), publication_day(DATE)).write.mode("overwrite").parquet(folder)
+    return outliers.fences_from_summaries(spark.read.parquet(folder), chosen)
+
+
 # ---------------------------------------------------------------- report
 
 REPORT_OUTPUTS = ["category_month", "label_mix", "daily", "monthly_stats", "outliers", "comparison_terms"]

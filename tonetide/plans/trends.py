@@ -179,3 +179,9 @@ def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(s).alias("min_score"),
         F.max(s).alias("max_score"),
     )
+
+
+def sentiment_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the mean score moved because categories changed their tone or because
+    coverage moved between them."""
+    return trends.change_drivers(read_articles(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.functions.dates import month_floor, publication_day
-from tonetide.operators import periods, predictions, terms
+from tonetide.operators import periods, phrases, predictions, terms
 from tonetide.schema import CATEGORY, CONTENT, DATE, ID, LABEL, SOURCE
 from tonetide.sources.articles import read_articles, read_stop_words
 from tonetide.sources.store import MONTH, PUB_DATE, read_article_store
@@ -135,6 +135,12 @@ def category_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.distinctive_words(read_articles(spark, data_dir), read_stop_words(spark, data_dir), CATEGORY)
 
 
+def recurring_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two to five words that recur across articles, with the sentiment of
+    the articles that use them."""
+    return phrases.recurring_phrases(read_articles(spark, data_dir), read_stop_words(spark, data_dir))
+
+
 def predict_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentiment label for every article: its own, or else one learned from
     the text of labelled articles."""
