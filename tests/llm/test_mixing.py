@@ -72,3 +72,12 @@ def test_empty_and_wordless_tables(spark):
     assert mix_sources(empty, [1]).count() == 0
     wordless = spark.createDataFrame([(1, None, "a"), (2, " ", None)], "doc_id long, text string, source string")
     assert {r.copies for r in plan_mix(wordless, [1]).collect()} == {0}
+
+
+def test_columns_of_any_name_stay(spark):
+    df = spark.createDataFrame(
+        [(i, "a b c", "s", 999, -1, "x", 7) for i in range(20)], "doc_id long, text string, source string, size long, cut int, row string, copies int"
+    )
+    got = mix_sources(df, [1])
+    assert got.columns == df.columns
+    assert {tuple(r)[1:] for r in got.collect()} == {("a b c", "s", 999, -1, "x", 7)}

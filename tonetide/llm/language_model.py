@@ -7,22 +7,18 @@ Python workers map these files into memory and look up what their texts need.
 
 from __future__ import annotations
 
-import io
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tonetide.llm.batches import forget_after_job, map_texts, slices
+from tonetide.llm.batches import map_texts, slices
+from tonetide.llm.mapped import mapped_array, store_array
 from tonetide.llm.words import Words, mix
 from tonetide.shared import job_dir
 
@@ -122,39 +118,6 @@ def _merged(packed: DataFrame, buckets: int, merge: Callable[[int, list[np.ndarr
     return packed.unionAll(none).groupBy("bucket").applyInArrow(run, schema)
 
 
-def _store(path: str, name: str, array: np.ndarray) -> None:
-    """Write a file under a name of its own, then give it its final one, so that a
-    task that runs twice leaves one whole file.  Both runs write the same."""
-    store, folder = FileSystem.from_uri(path)
-    store.create_dir(folder, recursive=True)
-    data = io.BytesIO()
-    np.save(data, array)
-    draft = f"{folder}/{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(draft) as out:
-        out.write(data.getbuffer())
-    if store.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
-        store.move(draft, f"{folder}/{name}")
-    else:
-        store.delete_file(draft)
-
-
-@lru_cache(maxsize=None)
-def _mapped(path: str, name: str) -> np.ndarray:
-    """The stored array, mapped into memory; copied to a nameless local file first
-    where the shared folder isn't mounted."""
-    store, folder = FileSystem.from_uri(path)
-    if isinstance(store, LocalFileSystem):
-        return np.load(f"{folder}/{name}", mmap_mode="r")
-    with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(f"{folder}/{name}") as file:
-        while part := file.read(1 << 24):
-            copy.write(part)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")
-
-
-forget_after_job(_mapped.cache_clear)
-
-
 def _spectrum(times: list[int]) -> list[int]:
     """How many n-grams occur once, twice and more often, from how many do one to
     four times and more often."""
@@ -208,11 +171,11 @@ class LanguageModel:
         edges = np.searchsorted(buckets[order], np.arange(self.buckets + 1))
         for b in np.flatnonzero(np.diff(edges)).tolist():
             rows = order[edges[b] : edges[b + 1]]
-            stored = _mapped(self.path, f"{kind}-keys-{b}")
+            stored = mapped_array(self.path, f"{kind}-keys-{b}")
             if len(stored):
                 at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
                 hit = stored[at] == keys[rows]
-                out[rows[hit]] = _mapped(self.path, f"{kind}-{b}")[at[hit]]
+                out[rows[hit]] = mapped_array(self.path, f"{kind}-{b}")[at[hit]]
         return out
 
     def counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -278,10 +241,10 @@ def fit_language_model(texts: DataFrame, bucket_bytes: int = 16 << 20) -> Langua
         n = np.add.reduceat(n[order], first) if len(first) else n
         before, word, keys = (x[order[first]] for x in (before, word, keys))
         large = n >= LARGE
-        _store(model.path, f"pairs-keys-{bucket}", keys)
-        _store(model.path, f"pairs-{bucket}", np.minimum(n, LARGE).astype(np.uint8))
-        _store(model.path, f"large-keys-{bucket}", keys[large])
-        _store(model.path, f"large-{bucket}", n[large])
+        store_array(model.path, f"pairs-keys-{bucket}", keys)
+        store_array(model.path, f"pairs-{bucket}", np.minimum(n, LARGE).astype(np.uint8))
+        store_array(model.path, f"large-keys-{bucket}", keys[large])
+        store_array(model.path, f"large-{bucket}", n[large])
         follows = np.zeros((len(n), _STATS), dtype=np.int64)
         follows[:, 0] = n
         follows[np.arange(len(n)), np.minimum(n, 5)] = 1
@@ -292,8 +255,8 @@ def fit_language_model(texts: DataFrame, bucket_bytes: int = 16 << 20) -> Langua
 
     def merge_words(bucket: int, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         words, stats = summed(columns[0], columns[1].reshape(-1, _STATS))
-        _store(model.path, f"words-keys-{bucket}", words)
-        _store(model.path, f"words-{bucket}", stats)
+        store_array(model.path, f"words-keys-{bucket}", words)
+        store_array(model.path, f"words-{bucket}", stats)
         preceding = np.bincount(np.minimum(stats[:, -1], 5), minlength=6)[1:]
         yield pa.RecordBatch.from_pydict({"sums": pa.array([[*stats.sum(axis=0).tolist(), *preceding.tolist()]])})
 

@@ -115,9 +115,13 @@ def plan_mix(
 def mix_sources(docs: DataFrame, weights: list[float], **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as ``plan_mix`` takes
     it, with the columns of ``docs``."""
-    planned = plan_mix(docs, weights, **options)
+    names = {"id_col": "doc_id", "text_col": "text", "source_col": "source"}
+    used = {k: F.col(f"`{options.pop(k, name)}`").alias(k) for k, name in names.items()}
+    # Packed, the caller's columns can't clash with those of the plan.
+    packed = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), *used.values())
+    planned = plan_mix(packed, weights, **{k: k for k in names}, **options)
     copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return planned.where("copies > 0").select(*docs.columns, copies).drop("copy")
+    return planned.where("copies > 0").select("row", copies).select("row.*")
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

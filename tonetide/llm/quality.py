@@ -166,20 +166,24 @@ def fit_quality_model(
 
     At most ``most_rows`` labelled rows are used, those with the smallest hash
     of the id.  ``care`` is how much worse it is to lose a good document than to
-    keep a bad one.  None if no labelled document exists.
+    keep a bad one.  Of rows that share an id one counts.  None if no labelled document
+    exists.
     """
     chosen = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
+        .groupBy(F.col(id_col).alias("id"))
+        .agg(F.max(F.col(label_col).cast("int")).alias("good"))
         .orderBy(F.xxhash64("id"), "id")
         .limit(most_rows)
     )
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id")).select("good", text_col)
+    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id")).select("id", "good", text_col)
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
-        return {"good": batch.column(0), "rates": list(rates(rule_counts(batch.column(1))))}
+        return {"id": batch.column(0), "good": batch.column(1), "rates": list(rates(rule_counts(batch.column(2))))}
 
-    found = map_texts(rows, run, "good int, rates array<double>").limit(2 * most_rows).toPandas()
+    kind = labels.schema[id_col].dataType.simpleString()
+    found = map_texts(rows, run, f"id {kind}, good int, rates array<double>")
+    found = found.groupBy("id", "good").agg(F.min("rates").alias("rates")).toPandas()
     if not len(found):
         return None
     found = found.sort_values(["good", "rates"], key=lambda c: c.map(str), kind="stable")

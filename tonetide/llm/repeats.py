@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonetide.llm.batches import map_texts
+from tonetide.llm.mapped import StoredKeys, store_keys
 from tonetide.llm.words import ByteHashes, text_bytes
 from tonetide.operators.joins import broadcast_if_small
 
@@ -75,11 +76,16 @@ def _table(ids: pa.Array, found: dict[str, np.ndarray]) -> dict[str, list]:
     return cols | {"id": ids.take(pa.array(found["doc"]))}
 
 
-def _runs(docs: DataFrame, kind: str, length: int, columns: str = _RUN) -> DataFrame:
-    """``anchored_runs`` of all texts, or only some of the columns."""
+def _runs(docs: DataFrame, kind: str, length: int, columns: str = _RUN, cores: StoredKeys | None = None) -> DataFrame:
+    """``anchored_runs`` of all texts, or only some of the columns, or only runs whose
+    core is among ``cores``."""
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
-        return _table(batch.column(0), anchored_runs(*text_bytes(batch.column(1)), length, GRAM))
+        found = anchored_runs(*text_bytes(batch.column(1)), length, GRAM)
+        if cores:
+            again = cores.contain(found["core"].view(np.int64))
+            found = {c: x[again] for c, x in found.items()}
+        return _table(batch.column(0), found)
 
     return map_texts(docs, run, columns.replace("id id", f"id {kind}"))
 
@@ -105,14 +111,15 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """``id``, ``start`` and ``n``: runs of n starts whose string of ``length``
     bytes also starts earlier.  ``docs`` has the id and the text.
 
-    Runs with an anchor of their own can't repeat and go first.  What isn't
+    Runs with an anchor of their own can't repeat and are dropped where they are found,
+    by a look into the stored set of anchors that occur more than once.  What isn't
     settled by comparing whole runs lies at the edges of repeated passages.  It is
     divided into blocks, whose strings share a longer core, and in the end into
     single starts.
     """
     kind = docs.schema[docs.columns[0]].dataType.simpleString()
     shared = _runs(docs, kind, length, "core bigint").groupBy("core").count().where("count > 1").select("core")
-    runs = _runs(docs, kind, length).join(shared.hint("shuffle_hash"), "core").checkpoint()
+    runs = _runs(docs, kind, length, cores=store_keys(shared, "repeated_anchors")).checkpoint()
     found = _settled(runs)
     out = found.where("again")
     for block in (BLOCK, 1):

@@ -134,11 +134,12 @@ def fit_toxicity_model(
     **options,
 ) -> ToxicityModel:
     """Learns from at most ``most_rows`` rows of ``labels`` (1: toxic), those
-    with the smallest hash of the id.  Without labelled texts every text scores
+    with the smallest hash of the id.  Of rows that share an id one counts.  Without labelled texts every text scores
     0.5."""
     chosen = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+        .groupBy(F.col(id_col).alias("id"))
+        .agg(F.max(F.col(label_col).cast("int")).alias("toxic"))
         .orderBy(F.xxhash64("id"), "id")
         .limit(most_rows)
     )
@@ -150,7 +151,8 @@ def fit_toxicity_model(
         return {"id": batch.column(0), "toxic": batch.column(1), "words": sets}
 
     kind = labels.schema[id_col].dataType.simpleString()
-    found = map_texts(rows, run, f"id {kind}, toxic int, words binary").limit(2 * most_rows).toPandas()
+    found = map_texts(rows, run, f"id {kind}, toxic int, words binary")
+    found = found.groupBy("id", "toxic").agg(F.min("words").alias("words")).toPandas()
     if not len(found):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     found = found.sort_values(["id", "words"])

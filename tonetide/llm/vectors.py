@@ -72,8 +72,11 @@ def near_duplicate_vectors(
         & ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         & F.exists(v, lambda x: x != 0)
     )
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    rows = rows.withColumn("v", F.when(sound, F.transform("v", lambda x: x + F.lit(0.0))))
+    # Single precision stays as it is until vectors are compared, which halves what moves.
+    single = vectors.schema[vector_col].dataType.elementType.typeName() == "float"
+    number = "float" if single else "double"
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast(f"array<{number}>").alias("v"))
+    rows = rows.withColumn("v", F.when(sound, F.transform("v", lambda x: x + F.lit(0.0).cast(number))))
     classes = (
         rows.where("v is not null").groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
     )
