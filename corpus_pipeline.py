@@ -26,7 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text doesn't count as toxic, null texts included."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     model = fit_toxicity_model(docs, labels)
-    return toxicity_scores(docs, model, score_col="_score").where(F.col("_score") < TOXIC).drop("_score")
+    score = "_".join(["score", *docs.columns])  # longer than any column's name
+    return toxicity_scores(docs, model, score_col=score).where(F.col(score) < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
