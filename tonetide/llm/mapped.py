@@ -55,37 +55,47 @@ forget_after_job(mapped_array.cache_clear)
 
 
 @dataclass
-class StoredKeys:
-    """A set of 64-bit keys of any size, in sorted files."""
+class StoredRows:
+    """Whole numbers by a 64-bit key, in sorted files; a key may have any number of rows."""
 
     path: str
     files: int
 
-    def contain(self, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(keys), dtype=bool)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many rows each key has, and all of them in the order of ``keys``."""
         file = keys % self.files
         order = np.lexsort((keys, file))
         edges = np.searchsorted(file[order], np.arange(self.files + 1))
+        times, of, found = np.zeros(len(keys), dtype=np.int64), [], []
         for i in np.flatnonzero(np.diff(edges)).tolist():
             rows, stored = order[edges[i] : edges[i + 1]], mapped_array(self.path, f"keys-{i}")
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
-                out[rows] = stored[at] == keys[rows]
-        return out
-
-
-def store_keys(keys: DataFrame, job: str) -> StoredKeys:
-    """Store the single bigint column of ``keys``, which are spread like hashes."""
-    spark = keys.sparkSession
-    keys = keys.toDF("key").checkpoint()
-    found = StoredKeys(job_dir(spark, job), keys.count() // FILE_KEYS + 1)
-    file = F.pmod("key", F.lit(found.files))
-    none = spark.range(found.files).select(F.col("id").alias("file"), F.lit(None).cast("bigint").alias("key"))
+            first, last = (np.searchsorted(stored, keys[rows], side) for side in ("left", "right"))
+            times[rows] = n = last - first
+            of.append(np.repeat(rows, n))
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+            found.append(mapped_array(self.path, f"rows-{i}")[place].astype(np.int64))
+        if not found:
+            return times, np.zeros((0, 0), dtype=np.int64)
+        return times, np.concatenate(found)[np.argsort(np.concatenate(of), kind="stable")]
+
+
+def store_rows(rows: DataFrame, job: str) -> StoredRows:
+    """Store the first column of ``rows`` as keys and all others as their numbers."""
+    spark = rows.sparkSession
+    names = rows.columns
+    found = StoredRows(job_dir(spark, job), rows.count() // FILE_KEYS + 1)
+    none = spark.range(found.files).select(F.col("id").alias("file"), *[F.lit(None).cast("bigint").alias(c) for c in names])
 
     def write(table: pa.Table) -> pa.Table:
-        name = f"keys-{table.column('file')[0].as_py()}"
-        store_array(found.path, name, np.sort(table.column("key").drop_null().to_numpy()))
+        file = table.column("file")[0].as_py()
+        keys, *others = (table.column(c).drop_null().to_numpy() for c in names)
+        order = np.argsort(keys, kind="stable")
+        values = np.stack(others, axis=1)[order] if others else np.zeros((len(keys), 0))
+        small = np.abs(values).max(initial=0) < 1 << 31
+        store_array(found.path, f"keys-{file}", keys[order])
+        store_array(found.path, f"rows-{file}", values.astype(np.int32 if small else np.int64))
         return table.select(["file"]).slice(0, 1)
 
-    keys.select(file.alias("file"), "key").unionAll(none).groupBy("file").applyInArrow(write, "file bigint").count()
+    dealt = rows.select(F.pmod(names[0], F.lit(found.files)).alias("file"), *[F.col(c).cast("bigint") for c in names])
+    dealt.unionAll(none).groupBy("file").applyInArrow(write, "file bigint").count()
     return found

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tonetide.llm.batches import map_texts
-from tonetide.llm.mapped import StoredKeys, store_keys
+from tonetide.llm.mapped import StoredRows, store_rows
 from tonetide.llm.words import ByteHashes, text_bytes
-from tonetide.operators.joins import broadcast_if_small
 
 #: Bytes of an anchor's gram.
 GRAM = 40
@@ -76,14 +76,14 @@ def _table(ids: pa.Array, found: dict[str, np.ndarray]) -> dict[str, list]:
     return cols | {"id": ids.take(pa.array(found["doc"]))}
 
 
-def _runs(docs: DataFrame, kind: str, length: int, columns: str = _RUN, cores: StoredKeys | None = None) -> DataFrame:
+def _runs(docs: DataFrame, kind: str, length: int, columns: str = _RUN, cores: StoredRows | None = None) -> DataFrame:
     """``anchored_runs`` of all texts, or only some of the columns, or only runs whose
     core is among ``cores``."""
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         found = anchored_runs(*text_bytes(batch.column(1)), length, GRAM)
         if cores:
-            again = cores.contain(found["core"].view(np.int64))
+            again = cores.find(found["core"].view(np.int64))[0] > 0
             found = {c: x[again] for c, x in found.items()}
         return _table(batch.column(0), found)
 
@@ -118,8 +118,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     single starts.
     """
     kind = docs.schema[docs.columns[0]].dataType.simpleString()
-    shared = _runs(docs, kind, length, "core bigint").groupBy("core").count().where("count > 1").select("core")
-    runs = _runs(docs, kind, length, cores=store_keys(shared, "repeated_anchors")).checkpoint()
+    shared = _runs(docs, kind, length, "core bigint").groupBy("core").count().where("count > 1").select("core").checkpoint()
+    runs = _runs(docs, kind, length, cores=store_rows(shared, "repeated_anchors")).checkpoint()
     found = _settled(runs)
     out = found.where("again")
     for block in (BLOCK, 1):
@@ -128,25 +128,17 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     return out.select("id", "start", "n")
 
 
-def _with_text(docs: DataFrame, by_id: DataFrame, how: str) -> DataFrame:
-    """Join what was found per document to its text, which moves only if there
-    is too much found to broadcast."""
-    return docs.join(broadcast_if_small(by_id), docs[docs.columns[0]] == by_id["id"], how)
-
-
 def _pieces(docs: DataFrame, runs: DataFrame, kind: str, length: int, block: int) -> DataFrame:
     """Divide runs where the distance to the anchor is a multiple of ``block``,
     so that runs with a common anchor are cut alike.  The core of a piece is what
     all strings of a whole block have in common."""
-    by_id = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n", "lead")).alias("runs"))
-    rows = _with_text(docs, by_id.checkpoint(), "inner").select("id", "runs", docs.columns[1])
+    stored = store_rows(runs.select("id", "start", "n", "lead"), "repeat_edges")
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
-        data, offsets = text_bytes(batch.column(2))
-        lists = batch.column(1)
-        sizes = np.diff(lists.offsets.to_numpy())
-        start, n, lead = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
+        sizes, found = stored.find(batch.column(0).to_numpy())
+        start, n, lead = found.reshape(-1, 3).T
         doc = np.repeat(np.arange(len(sizes)), sizes)
+        data, offsets = text_bytes(batch.column(1))
         high, low = lead // block, (lead - n + 1) // block
         parts = high - low + 1
         back = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -166,15 +158,15 @@ def _pieces(docs: DataFrame, runs: DataFrame, kind: str, length: int, block: int
         }
         return _table(batch.column(0), found)
 
-    return map_texts(rows, run, _RUN.replace("id id", f"id {kind}"))
+    return map_texts(docs, run, _RUN.replace("id id", f"id {kind}"))
 
 
-def _kept(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int]:
+def _kept(text: bytes, runs: np.ndarray, length: int) -> tuple[bytes, int]:
     """What is left of ``text``, and how many stretches were removed."""
-    if not runs:
+    if not len(runs):
         return text, 0
     edges = np.zeros(len(text) + 1, dtype=np.int64)
-    start, n = (np.array([r[k] for r in runs], dtype=np.int64) for k in ("start", "n"))
+    start, n = runs.T
     np.add.at(edges, start, 1)
     np.add.at(edges, start + n - 1 + length, -1)
     removed = np.cumsum(edges[:-1]) > 0
@@ -184,11 +176,12 @@ def _kept(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int
 
 def _in_order(docs: DataFrame) -> DataFrame:
     """``docs`` (doc, text) with a ``place`` first that orders the rows and is
-    different for each.  The id serves where it is present and unique.  Otherwise
-    the rows are sorted, numbered and stored, as a later reading may number them
-    differently."""
-    if docs.groupBy("doc").count().where("count > 1 or doc is null").isEmpty():
-        return docs.select(F.col("doc").alias("place"), "doc", "text")
+    different for each.  The id serves where it is a whole number, present and unique.
+    Otherwise the rows are sorted, numbered and stored, as a later reading may number
+    them differently."""
+    whole = isinstance(docs.schema["doc"].dataType, IntegralType)
+    if whole and docs.groupBy("doc").count().where("count > 1 or doc is null").isEmpty():
+        return docs.select(F.col("doc").cast("bigint").alias("place"), "doc", "text")
     # The last key only lets equal rows go to different tasks.
     order = [F.col("doc").isNull(), F.col("doc"), F.xxhash64("text"), F.monotonically_increasing_id()]
     return docs.sort(*order).select(F.monotonically_increasing_id().alias("place"), "doc", "text").checkpoint()
@@ -205,16 +198,20 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     removed stretches) and ``kept``, the remaining bytes.  A character may lose
     some of its bytes at the edge of a stretch.  A null text counts as empty.
     Other columns are dropped.
+
+    Texts never move: what is found about them is stored in sorted files, which the
+    tasks that read the texts map into memory.
     """
     docs = _in_order(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
-    found = repeated_starts(docs.select("place", "text"), length).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    rows = _with_text(docs, found.checkpoint(), "left").select("doc", "runs", "text")
+    stored = store_rows(repeated_starts(docs.select("place", "text"), length), "repeats")
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         texts = [(t or "").encode() for t in batch.column(2).to_pylist()]
-        kept = [_kept(t, r, length) for t, r in zip(texts, batch.column(1).to_pylist())]
+        times, found = stored.find(batch.column(0).to_numpy())
+        runs = np.split(found.reshape(-1, 2), np.cumsum(times)[:-1])
+        kept = [_kept(t, r, length) for t, r in zip(texts, runs)]
         return {
-            id_col: batch.column(0),
+            id_col: batch.column(1),
             "n_bytes": [len(t) for t in texts],
             "n_removed": [len(t) - len(k) for t, (k, _) in zip(texts, kept)],
             "n_spans": [spans for _, spans in kept],
@@ -222,7 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         }
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return map_texts(rows, run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return map_texts(docs, run, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
