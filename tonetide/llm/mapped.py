@@ -79,11 +79,12 @@ class StoredRows:
         return times, np.concatenate(found)[np.argsort(np.concatenate(of), kind="stable")]
 
 
-def store_rows(rows: DataFrame, job: str) -> StoredRows:
-    """Store the first column of ``rows`` as keys and all others as their numbers."""
+def store_rows(rows: DataFrame, job: str, at_most: int | None = None) -> StoredRows:
+    """Store the first column of ``rows`` as keys and all others as their numbers.  The
+    rows are counted first, unless ``at_most`` tells how many there may be."""
     spark = rows.sparkSession
     names = rows.columns
-    found = StoredRows(job_dir(spark, job), rows.count() // FILE_KEYS + 1)
+    found = StoredRows(job_dir(spark, job), (rows.count() if at_most is None else at_most) // FILE_KEYS + 1)
     none = spark.range(found.files).select(F.col("id").alias("file"), *[F.lit(None).cast("bigint").alias(c) for c in names])
 
     def write(table: pa.Table) -> pa.Table:

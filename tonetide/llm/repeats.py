@@ -9,6 +9,8 @@ share theirs, which leaves about one row for 30 bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from tonetide.llm.batches import map_texts
 from tonetide.llm.mapped import StoredRows, store_rows
-from tonetide.llm.words import ByteHashes, text_bytes
+from tonetide.llm.words import ByteHashes, mix, text_bytes
 
 #: Bytes of an anchor's gram.
 GRAM = 40
@@ -70,7 +72,9 @@ _RUN = "core bigint, content bigint, id id, start bigint, n int, lead int"
 
 
 def _table(ids: pa.Array, found: dict[str, np.ndarray]) -> dict[str, list]:
-    """Arrow columns of runs; ``ids`` has the id of each text."""
+    """Arrow columns of runs; ``ids`` has the id of each text.  Equal contents only
+    have equal hashes here if their cores are equal too."""
+    found = found | {"content": mix(mix(found["core"]) + found["content"])}
     cols = {c: pa.array(found[c].view(np.int64)) for c in ("core", "content", "start")}
     cols |= {c: pa.array(found[c].astype(np.int32)) for c in ("n", "lead")}
     return cols | {"id": ids.take(pa.array(found["doc"]))}
@@ -98,13 +102,22 @@ def _settled(runs: DataFrame) -> DataFrame:
     earliest = runs.groupBy("core", "content").agg(F.min(place).alias("first"), F.count("*").alias("c")).checkpoint()
     several = earliest.groupBy("core").agg(F.count("*").alias("contents")).where("contents > 1")
     known = earliest.join(several, "core", "left").where("c > 1 or contents > 1")
-    return (
-        runs.join(known, ["core", "content"])
-        .withColumn("again", place > F.col("first"))
-        .where("again or contents > 1")
-        .select("id", "start", "n", "lead", "again")
-        .checkpoint()
-    )
+    contents = F.coalesce("contents", F.lit(1)).alias("contents")
+    known = known.select("content", F.col("first.id").alias("id"), F.col("first.start").alias("start"), contents)
+    stored = store_rows(known, "repeated_runs", at_most=earliest.count())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times, found = stored.find(batch.column("content").to_numpy())
+            batch = batch.filter(pa.array(times > 0))
+            first_id, first_start, contents = found.reshape(-1, 3).T
+            own_id, own_start = (batch.column(c).to_numpy() for c in ("id", "start"))
+            again = (own_id > first_id) | ((own_id == first_id) & (own_start > first_start))
+            columns = [batch.column(c) for c in ("id", "start", "n", "lead")]
+            out = pa.RecordBatch.from_arrays([*columns, pa.array(again)], names=["id", "start", "n", "lead", "again"])
+            yield out.filter(pa.array(again | (contents > 1)))
+
+    return runs.select("content", "id", "start", "n", "lead").mapInArrow(run, "id bigint, start bigint, n int, lead int, again boolean").checkpoint()
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
