@@ -22,7 +22,8 @@ FENCE_MULTIPLIER = 1.5
 FENCE_COLUMNS = ["q1", "q3", "iqr", "lower_bound", "upper_bound"]
 
 
-def _fences_from_quartiles(q: Column, multiplier: float) -> list[Column]:
+def fences_from_quartiles(q: Column, multiplier: float = FENCE_MULTIPLIER) -> list[Column]:
+    """Quartiles, their range and the fences from an array of both quartiles."""
     q1 = q.getItem(0)
     q3 = q.getItem(1)
     iqr = q3 - q1
@@ -54,7 +55,7 @@ def iqr_fences(
         if approx
         else F.percentile(s, [0.25, 0.75])
     )
-    return df.agg(q.alias("q")).select(*_fences_from_quartiles(F.col("q"), multiplier))
+    return df.agg(q.alias("q")).select(*fences_from_quartiles(F.col("q"), multiplier))
 
 
 def outside_fences(
@@ -109,7 +110,7 @@ def grouped_iqr_fences(
             F.sum(F.when(F.col("score").isNotNull(), F.col("freq"))).alias("n_scored"),
             F.percentile("score", [0.25, 0.75], F.col("freq")).alias("q"),
         )
-        .select(*keys, "n_scored", *_fences_from_quartiles(F.col("q"), multiplier))
+        .select(*keys, "n_scored", *fences_from_quartiles(F.col("q"), multiplier))
     )
     outside = (F.col("score") < F.col("lower_bound")) | (F.col("score") > F.col("upper_bound"))
     return (
@@ -148,5 +149,5 @@ def fences_from_summaries(
         .agg(F.sum("n_scored").alias("n_scored"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
     )
     quartiles = F.array(*[F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for q in (0.25, 0.75)])
-    fences = merged.select("period", "n_scored", *_fences_from_quartiles(quartiles, multiplier))
+    fences = merged.select("period", "n_scored", *fences_from_quartiles(quartiles, multiplier))
     return names.join(fences, "period", "left").fillna(0, "n_scored")

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tonetide.functions.dates import date_by_ymd, month_floor, publication_day
 from tonetide.functions.scores import clean_score
-from tonetide.operators import history, labels, outliers, periods, terms, trends
+from tonetide.operators import history, labels, outliers, periods, shifts, terms, trends
+from tonetide.operators.joins import join_on_keys
 from tonetide.plans import words
 from tonetide.schema import ARTICLE_COLUMNS, CATEGORY, CONTENT, DATE, LABEL, SCORE
 from tonetide.shared import job_dir
 from tonetide.sources import store
 from tonetide.sources.articles import articles_path, read_articles, read_stop_words
-from tonetide.streaming import running, upsert
+from tonetide.streaming import alerts, headlines, running, upsert
 
 # Bump when the layout of stored state changes, so old state is not resumed.
 STATE_VERSION = "3"
@@ -63,6 +64,28 @@ def period_outlier_fences(
     return outliers.fences_from_summaries(spark.read.parquet(folder), chosen)
 
 
+def tone_shift_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The phases between which each category's tone shifts, from scores inside the
+    outlier fences.  Writes them under ``out_dir`` as ``phases``, and as ``words`` those
+    that became more or less common with each shift."""
+    folder = out_dir or state_folder(spark, "tone_shift_dates", data_dir)
+    articles = read_articles(spark, data_dir)
+    fences = outliers.iqr_fences(articles)
+    bounds = [fences.select(c).scalar() for c in ("lower_bound", "upper_bound")]
+    usual = articles.where(clean_score(SCORE).between(*bounds))
+    shifts.daily_phases(usual, CATEGORY, publication_day(DATE)).write.mode("overwrite").parquet(f"{folder}/days")
+    days = spark.read.parquet(f"{folder}/days")
+    shifts.phases(days, CATEGORY).write.mode("overwrite").parquet(f"{folder}/phases")
+    # Only categories with a shift have their text read.
+    shifted = spark.read.parquet(f"{folder}/phases").where("phase = 2").select(CATEGORY)
+    dated = join_on_keys(usual, shifted, [CATEGORY], "left_semi").select(
+        CATEGORY, publication_day(DATE).alias("day"), CONTENT
+    )
+    words_used = terms.remove_stop_words(terms.tokens(dated, keep=[CATEGORY, "day"]), read_stop_words(spark, data_dir))
+    shifts.shifted_words(words_used, days, CATEGORY).write.mode("overwrite").parquet(f"{folder}/words")
+    return spark.read.parquet(f"{folder}/phases")
+
+
 # ---------------------------------------------------------------- report
 
 REPORT_OUTPUTS = ["category_month", "label_mix", "daily", "monthly_stats", "outliers", "comparison_terms"]
@@ -206,3 +229,20 @@ def word_count_stream(spark: SparkSession, stream: DataFrame, stop_words: DataFr
         word_rows, ["month", LABEL, "word"], [F.count(F.lit(1)).alias("n")], state_dir
     )
     return running.current_result(spark, state_dir, ["month", LABEL, "word"], ["n"], schema)
+
+
+def stream_score_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Articles whose score was unusual by what had arrived on earlier days, flagged as
+    they stream in.  ``alerts.monthly_stats`` reads the current monthly statistics from
+    the same state."""
+    folder = state_dir or _stream_folder(spark, "stream_score_alerts", data_dir)
+    alerts.run_score_alerts(_stream(spark, data_dir), folder)
+    return alerts.alerts(spark, folder)
+
+
+def stream_headline_words(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The words that lead each arrival day's headlines, kept current as articles
+    stream in."""
+    folder = state_dir or _stream_folder(spark, "stream_headline_words", data_dir)
+    headlines.run_headline_words(_stream(spark, data_dir), read_stop_words(spark, data_dir), folder)
+    return headlines.leading_words(spark, folder)

@@ -12,6 +12,7 @@ CONTENT = "content"
 SCORE = "afinn_score"
 LABEL = "bing_sentiment"
 INGESTED_AT = "ingested_at"
+TITLE = "title"
 
 # The twelve columns of a delivered article record, in feed order.
 ARTICLE_COLUMNS = [
